@@ -39,19 +39,31 @@ def matching_files(receipts: DataFrame, pattern: str = DEFAULT_FILE_PATTERN) ->
     return receipts.filter(F.col("export_file").contains(pattern))
 
 
-def dedupe_receipts(rows: DataFrame, with_local_time: bool = False) -> DataFrame:
+def dedupe_receipts(rows: DataFrame, with_times: bool = False) -> DataFrame:
     """One row per distinct content, ignoring which export it came from.
 
     NULLs compare equal and a NaN price counts as, and is returned as, NULL.  The
     shuffle hashes all content columns, so a shop with many rows does not gather in
-    one task.  With ``with_local_time`` the parsed wall clock rides along as a grouping
-    column: it is a function of ``sale_time``, so the groups are the same, and later
-    stages read it as a column instead of parsing again.
+    one task.
+
+    With ``with_times`` the parsed wall clock ``local_time`` and its UTC instant
+    ``sale_utc`` come out as aggregates of each group.  They are functions of
+    ``sale_time``, so every row of a group has the same value; computing them as
+    aggregate results, once per input row before the shuffle, keeps later filters on
+    them from being pushed below the dedupe and repeating the conversion there.
     """
     cols = [nan_to_null("price").alias("price") if c == "price" else F.col(c) for c in CONTENT_COLUMNS]
-    if with_local_time:
-        cols.append(T.parse_sale_time("sale_time").alias("local_time"))
-    return rows.select(*cols).dropDuplicates()
+    if not with_times:
+        return rows.select(*cols).dropDuplicates()
+    # Two projections: Catalyst does not inline the parse into the many references of
+    # the zone conversion, so each row is parsed once.
+    timed = (
+        rows.select(*cols, T.parse_sale_time("sale_time").alias("_local"))
+        .withColumn("_utc", T.local_to_utc("_local"))
+    )
+    return timed.groupBy(*CONTENT_COLUMNS).agg(
+        F.min("_local").alias("local_time"), F.min("_utc").alias("sale_utc")
+    )
 
 
 def fill_sentinel(rows: DataFrame, value: int = -1) -> DataFrame:
@@ -88,11 +100,12 @@ def clean_sales(deduped: DataFrame) -> DataFrame:
     the first instant after the gap.
     """
     rows = deduped if "local_time" in deduped.columns else with_local_time(deduped)
+    utc = F.col("sale_utc") if "sale_utc" in rows.columns else T.local_to_utc("local_time")
     return rows.filter(_valid(rows)).select(
         "line_id",
         F.trim("location").alias("location"),
         "local_time",
-        T.local_to_utc("local_time").alias("sale_utc"),
+        utc.alias("sale_utc"),
         nan_to_null("price").alias("price"),
         "product",
         "payment",
@@ -127,15 +140,17 @@ def split_large_sales(clean: DataFrame) -> DataFrame:
         ks,
         lambda k: (k == 0) | F.coalesce(price > k * F.lit(UNIT_PRICE_STEP) + F.lit(UNIT_PRICE_OFFSET), F.lit(False)),
     )
+    # Rows without a UTC time are dropped after the explode: a filter on sale_utc
+    # itself would be pushed below the dedupe and repeat the time conversion there.
     return (
-        clean.filter(F.col("sale_utc").isNotNull())
-        .select("line_id", "location", "sale_utc", F.explode(keep).alias("unit_no"))
+        clean.select("line_id", "location", "sale_utc", F.explode(keep).alias("unit_no"))
         .select(
             "line_id",
             "location",
             F.col("unit_no").cast("int").alias("unit_no"),
             (F.col("sale_utc") + F.make_dt_interval(mins=F.col("unit_no") * UNIT_MINUTES)).alias("unit_utc"),
         )
+        .filter(F.col("unit_utc").isNotNull())
     )
 
 
@@ -177,7 +192,7 @@ def hourly_sales(
     with zero for empty hours between a shop's first and last hour.
     """
     rows = filter_location(matching_files(receipts, file_pattern), pattern)
-    units = split_large_sales(clean_sales(dedupe_receipts(rows, with_local_time=True)))
+    units = split_large_sales(clean_sales(dedupe_receipts(rows, with_times=True)))
     return hourly_units(units)
 
 

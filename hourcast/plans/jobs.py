@@ -58,7 +58,7 @@ def parse_timestamps(spark, data_dir):
 
 
 def clean_sales(spark, data_dir):
-    return R.clean_sales(R.dedupe_receipts(details_rows(spark, data_dir), with_local_time=True))
+    return R.clean_sales(R.dedupe_receipts(details_rows(spark, data_dir), with_times=True))
 
 
 def ingest_receipts(spark, data_dir):
@@ -66,7 +66,7 @@ def ingest_receipts(spark, data_dir):
     out = run_dir(spark, "ingest_receipts")
     rows = details_rows(spark, data_dir)
     R.quarantine(rows).write.parquet(f"{out}/quarantine")
-    return materialize(R.clean_sales(R.dedupe_receipts(rows, with_local_time=True)), f"{out}/sales")
+    return materialize(R.clean_sales(R.dedupe_receipts(rows, with_times=True)), f"{out}/sales")
 
 
 def receipt_quarantine(spark, data_dir):
