@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
+from hourcast.session import ship_package
+
 DEFAULT_SEED = 1
 DEFAULT_TRIAL = 1
 TEST_FRACTION = 0.25
@@ -85,6 +87,7 @@ def _partial_moments(keys: list[str], cols: list[str]):
 
 def series_moments(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Count, means and centred cross-product matrix of ``cols`` per series."""
+    ship_package(df.sparkSession)
     key_fields = [df.schema[k] for k in keys]
     schema = _moment_schema(key_fields)
     partial = df.select(*keys, *[F.col(c).cast("double") for c in cols]).mapInPandas(

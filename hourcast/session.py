@@ -51,3 +51,33 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``hourcast`` importable in Python workers (once per application).
+
+    Pandas UDFs refer to functions of this package; executors receive it as a zip via
+    ``addPyFile``, as with ``--py-files``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="hourcast-pkg-")
+    path = os.path.join(folder, "hourcast.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join("hourcast", os.path.relpath(full, root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
