@@ -1,0 +1,58 @@
+"""Tree models per series with Spark MLlib: random forests and gradient boosting.
+
+MLlib estimators fit one model over a whole DataFrame, so per-series models are one
+distributed fit per series key.  Only the distinct keys come to the driver; each fit
+reads that series' rows from the (cached) input with a pushed-down key filter.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Random forest: 100 bootstrap trees, every feature at every split, deep trees.
+FOREST = dict(numTrees=100, featureSubsetStrategy="all", maxDepth=20, minInstancesPerNode=1,
+              subsamplingRate=1.0, bootstrap=True, maxBins=64)
+
+# Squared-loss boosting presets: rounds, depth and step size.
+BOOSTING_PRESETS = {
+    "b1": dict(maxIter=100, maxDepth=6, stepSize=0.3),
+    "b2": dict(maxIter=1000, maxDepth=6, stepSize=0.03),
+    "b3": dict(maxIter=100, maxDepth=5, stepSize=0.1),
+}
+
+
+def forest(seed: int = 1) -> RandomForestRegressor:
+    return RandomForestRegressor(seed=seed, **FOREST)
+
+
+def booster(preset: str, seed: int = 1) -> GBTRegressor:
+    return GBTRegressor(lossType="squared", seed=seed, maxBins=64, **BOOSTING_PRESETS[preset])
+
+
+def fit_per_series(
+    df: DataFrame,
+    features: list[str],
+    make_estimator,
+    label: str = "sales",
+    keys: list[str] = ["location"],
+    fit_on: Column | None = None,
+) -> DataFrame:
+    """Fit ``make_estimator()`` on each series' rows (``fit_on`` rows if given) and add
+    ``prediction`` to every row of that series."""
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
+    series = [r.asDict() for r in df.select(*keys).distinct().collect()]
+    scored = []
+    for key in series:
+        cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in key.items()])
+        rows = assembler.transform(df.filter(cond))
+        train = rows if fit_on is None else rows.filter(fit_on)
+        model = make_estimator().setFeaturesCol("_features").setLabelCol(label).setPredictionCol("prediction").fit(train)
+        scored.append(model.transform(rows).drop("_features"))
+    if not scored:
+        return df.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+    return reduce(lambda a, b: a.unionByName(b), scored)
