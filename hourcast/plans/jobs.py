@@ -256,17 +256,25 @@ def point_forecast(spark, data_dir):
 # ---------------------------------------------------------------- training table
 
 
-def align_sources(spark, data_dir):
+def aligned_from_tables(t: dict[str, DataFrame]) -> DataFrame:
+    """Aligned hourly sources from the landed tables (keyed by table name)."""
     return X.align_sources(
-        hourly_sales(spark, data_dir),
-        _read(spark, data_dir, S.LOCATIONS),
-        hourly_mean(spark, data_dir),
-        upsample_ffill(spark, data_dir),
-        _read(spark, data_dir, S.SHOP_CALENDAR),
-        _read(spark, data_dir, S.PROMO_HOURS),
+        R.hourly_sales(t[S.RECEIPTS]),
+        t[S.LOCATIONS],
+        W.hourly_mean(W.weather_observations(t[S.WEATHER_RESPONSES])),
+        TR.upsample_ffill(TR.merge_trend_fetches(t[S.TREND_EXPORTS])),
+        t[S.SHOP_CALENDAR],
+        t[S.PROMO_HOURS],
     )
 
 
+TRAINING_INPUTS = (S.RECEIPTS, S.LOCATIONS, S.WEATHER_RESPONSES, S.TREND_EXPORTS, S.SHOP_CALENDAR, S.PROMO_HOURS)
+
+
+def align_sources(spark, data_dir):
+    return aligned_from_tables({n: _read(spark, data_dir, n) for n in TRAINING_INPUTS})
+
+
 def elapsed_hours(spark, data_dir):
     a = align_sources(spark, data_dir)
     origin = F.min("times").over(X.Window.partitionBy("location"))
