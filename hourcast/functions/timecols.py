@@ -42,23 +42,25 @@ def _wall_as_instant(local: Column) -> Column:
     return local.cast("timestamp")
 
 
-def local_status(local: Column | str, zone: str = HELSINKI) -> Column:
-    """'ok', 'ambiguous' (a repeated autumn time) or 'skipped' (a missing spring time).
+def _conversion(t: Column, zone: str):
+    """(instant, status) of wall clock ``t`` (as a UTC-session timestamp) in ``zone``.
 
     Spark maps a repeated wall clock to its earlier instant and a skipped one past the
-    gap; both are detected by converting back.  Assumes a one-hour change on the hour.
+    gap.  A repeated time is one that the instant an hour later also shows; a skipped
+    time is one that its own instant does not show.  Assumes one-hour changes.
     """
-    t = _wall_as_instant(_col(local))
     u = F.to_utc_timestamp(t, zone)
-    hour = F.expr("INTERVAL 1 HOUR")
-    ambiguous = (F.from_utc_timestamp(u + hour, zone) == t) | (F.from_utc_timestamp(u - hour, zone) == t)
-    skipped = F.from_utc_timestamp(u, zone) != t
-    return (
-        F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(ambiguous, "ambiguous")
-        .when(skipped, "skipped")
+    status = (
+        F.when(F.from_utc_timestamp(u + F.expr("INTERVAL 1 HOUR"), zone) == t, "ambiguous")
+        .when(F.from_utc_timestamp(u, zone) != t, "skipped")
         .otherwise("ok")
     )
+    return u, status
+
+
+def local_status(local: Column | str, zone: str = HELSINKI) -> Column:
+    """'ok', 'ambiguous' (a repeated autumn time) or 'skipped' (a missing spring time)."""
+    return _conversion(_wall_as_instant(_col(local)), zone)[1]
 
 
 def local_to_utc(
@@ -74,8 +76,7 @@ def local_to_utc(
     03:30 on the spring change day gives the instant of 04:00 local; 'null' drops it.
     """
     t = _wall_as_instant(_col(local))
-    u = F.to_utc_timestamp(t, zone)
-    status = local_status(local, zone)
+    u, status = _conversion(t, zone)
     next_hour = F.to_utc_timestamp(F.date_trunc("hour", t) + F.expr("INTERVAL 1 HOUR"), zone)
     amb = {
         "null": F.lit(None).cast("timestamp"),
@@ -83,11 +84,7 @@ def local_to_utc(
         "later": u + F.expr("INTERVAL 1 HOUR"),
     }[ambiguous]
     skip = {"forward": next_hour, "null": F.lit(None).cast("timestamp")}[skipped]
-    return (
-        F.when(status == "ambiguous", amb)
-        .when(status == "skipped", skip)
-        .otherwise(u)
-    )
+    return F.when(status == "ambiguous", amb).when(status == "skipped", skip).otherwise(u)
 
 
 def utc_to_local(instant: Column | str, zone: str = HELSINKI) -> Column:
