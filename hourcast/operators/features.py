@@ -97,11 +97,6 @@ def station_rolling(weather_hourly: DataFrame) -> DataFrame:
     return rows.select("station_id", "times", *[cols[n].alias(n) for n in ordered])
 
 
-def series_origin(aligned: DataFrame, keys: list[str] = ["location"]) -> DataFrame:
-    """The first aligned hour of each series: the zero of ``hours_open``."""
-    return aligned.groupBy(*keys).agg(F.min("times").alias("origin"))
-
-
 def training_table(aligned: DataFrame, with_indicators: bool = False) -> DataFrame:
     """Aligned rows plus elapsed hours, weather lags and rolling means per shop.
 

@@ -10,8 +10,6 @@ sees a (p+1)x(p+1) matrix per series whatever the data size.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -221,7 +219,3 @@ def mean_baseline(df: DataFrame, label: str = "sales", keys: list[str] = ["locat
     src = df if fit_on is None else df.filter(fit_on)
     means = src.groupBy(*keys).agg(F.avg(label).alias("prediction"))
     return df.join(means, keys)
-
-
-def ceil_quarter(n: int) -> int:
-    return math.ceil(n * TEST_FRACTION)

@@ -88,7 +88,7 @@ def parse_timestamps(rows: DataFrame) -> DataFrame:
     return rows.select("line_id", "export_file", "sale_time", T.parse_sale_time("sale_time").alias("local_time"))
 
 
-def _valid(rows: DataFrame) -> Column:
+def _valid() -> Column:
     loc = F.trim(F.col("location"))
     return F.col("local_time").isNotNull() & loc.isNotNull() & (loc != "")
 
@@ -101,7 +101,7 @@ def clean_sales(deduped: DataFrame) -> DataFrame:
     """
     rows = deduped if "local_time" in deduped.columns else with_local_time(deduped)
     utc = F.col("sale_utc") if "sale_utc" in rows.columns else T.local_to_utc("local_time")
-    return rows.filter(_valid(rows)).select(
+    return rows.filter(_valid()).select(
         "line_id",
         F.trim("location").alias("location"),
         "local_time",

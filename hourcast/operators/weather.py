@@ -89,9 +89,13 @@ def hourly_mean(observations: DataFrame) -> DataFrame:
 
 
 def weather_coverage(observations: DataFrame) -> DataFrame:
-    """Readings and non-missing values per station and UTC date, empty days as 0."""
+    """Readings and non-missing values per station and UTC date, empty days as 0.
+
+    ``observations`` hold one row per station and reading time, so a row count is the
+    number of distinct reading times.
+    """
     daily = observations.groupBy("station_id", F.to_date("times").alias("date")).agg(
-        F.count_distinct("times").alias("readings"),
+        F.count(F.lit(1)).alias("readings"),
         F.count("temp_vals").alias("temp_values"),
         F.count("precip_vals").alias("precip_values"),
     )
@@ -109,7 +113,7 @@ def time_span(observations: DataFrame) -> DataFrame:
     return observations.groupBy("station_id").agg(
         F.min("times").alias("first_time"),
         F.max("times").alias("last_time"),
-        F.count_distinct("times").alias("readings"),
+        F.count(F.lit(1)).alias("readings"),
     )
 
 
