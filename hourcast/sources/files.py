@@ -55,19 +55,25 @@ def read_timeseries_csv(spark: SparkSession, path: str, schema: Ty.StructType, t
     return reader.csv(path)
 
 
+_WRITTEN: set[str] = set()
+
+
 def write_training_csv(table: DataFrame, folder: str) -> None:
-    """Headed CSV export, replacing the folder's contents.
+    """Headed CSV export.
 
-    Times are ISO-8601 with offset; Spark writes doubles in their shortest exact form,
-    so every value reads back unchanged.
+    A folder this process exported before is replaced; any other existing folder is
+    left alone and the write fails.  Times are ISO-8601 with offset; Spark writes doubles
+    in their shortest exact form, so every value reads back unchanged.
     """
+    mode = "overwrite" if folder in _WRITTEN else "errorifexists"
     (
         table.select(*[f.name for f in TRAINING_SCHEMA.fields])
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(folder)
     )
+    _WRITTEN.add(folder)
 
 
 def read_training_csv(spark: SparkSession, folder: str) -> DataFrame:

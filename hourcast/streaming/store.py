@@ -1,13 +1,17 @@
 """Versioned Parquet tables that streaming batches upsert by key.
 
-Each micro-batch writes a complete new version, ``v<batch id>``, from the newest older
-version and the batch's changed keys.  A batch replayed after a failure rewrites the
-same version from the same inputs, so the table is exactly-once together with the
-stream checkpoint; readers take the newest complete version.
+Each micro-batch writes a complete new version from the newest older version and the
+batch's changed keys, into a fresh folder ``v<batch id>-<attempt>``.  A version counts
+once its ``_SUCCESS`` marker exists; readers take the newest complete one.  A batch
+replayed after a failure writes another attempt of the same version from the same
+inputs, so the table is exactly-once together with the stream checkpoint, and nothing
+is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v"
@@ -20,36 +24,42 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root``, oldest first."""
+def versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, folder) of complete versions under ``root``, oldest first."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
+        head = name.split("-", 1)[0]
+        if head.startswith(VERSION_PREFIX) and head[1:].isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), DONE_MARKER)):
-                out.append(int(name[1:]))
+                out.append((int(head[1:]), f"{root}/{name}"))
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/{VERSION_PREFIX}{version:010d}"
+def new_version_path(root: str, version: int) -> str:
+    return f"{root}/{VERSION_PREFIX}{version:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_before(spark: SparkSession, root: str, version: int | None = None) -> str | None:
+    vs = [path for v, path in versions(spark, root) if version is None or v < version]
+    return vs[-1] if vs else None
 
 
 def read_latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
     """The newest complete version, or ``empty`` (a DataFrame with the schema)."""
-    vs = versions(spark, root)
-    return spark.read.parquet(version_path(root, vs[-1])) if vs else empty
+    path = latest_before(spark, root)
+    return spark.read.parquet(path) if path else empty
 
 
 def upsert(batch: DataFrame, batch_id: int, root: str, keys: list[str], empty: DataFrame) -> None:
     """Write version ``batch_id``: rows of the previous version whose key is not in
     ``batch``, plus all rows of ``batch``."""
     spark = batch.sparkSession
-    older = [v for v in versions(spark, root) if v < batch_id]
-    base = spark.read.parquet(version_path(root, older[-1])) if older else empty
+    prev = latest_before(spark, root, batch_id)
+    base = spark.read.parquet(prev) if prev else empty
     cols = empty.columns
     merged = base.select(*cols).join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*cols))
-    merged.write.mode("overwrite").parquet(version_path(root, batch_id))
+    merged.write.mode("errorifexists").parquet(new_version_path(root, batch_id))

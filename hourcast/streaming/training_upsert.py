@@ -5,7 +5,8 @@ station, new trend fetches of their keyword) are rebuilt from all input seen so
 replace those shops' rows in a new version of the stored table; other shops' rows are
 carried over unchanged.  Replacing a shop as a whole inserts new hours, replaces changed
 ones and deletes hours that no longer qualify.  Versions are numbered by increment, so
-re-running an increment after a stop rewrites the same version from the same inputs.
+re-running an increment after a stop writes a new attempt of the same version from
+the same inputs; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -45,13 +46,13 @@ def apply_increment(
     shops = touched_shops(increment, seen[S.LOCATIONS])
     rebuilt = X.training_table(aligned_from_tables(seen), with_indicators=True).filter(F.col("location").isin(shops))
     schema_empty = rebuilt.limit(0)
-    older = [v for v in store.versions(spark, root) if v < version]
-    base = spark.read.parquet(store.version_path(root, older[-1])) if older else schema_empty
+    prev = store.latest_before(spark, root, version)
+    base = spark.read.parquet(prev) if prev else schema_empty
     kept = base.filter(~F.col("location").isin(shops)) if shops else base
-    kept.unionByName(rebuilt).write.mode("overwrite").parquet(store.version_path(root, version))
-    return spark.read.parquet(store.version_path(root, version))
+    path = store.new_version_path(root, version)
+    kept.unionByName(rebuilt).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_training_table(spark: SparkSession, root: str) -> DataFrame:
-    vs = store.versions(spark, root)
-    return spark.read.parquet(store.version_path(root, vs[-1])).select(*X.TRAINING_COLUMNS)
+    return spark.read.parquet(store.latest_before(spark, root)).select(*X.TRAINING_COLUMNS)
