@@ -27,11 +27,11 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def _length(definition: str, text: str) -> int:
-    return len(_tokenizer(definition).encode(text, add_special_tokens=False).ids)
+def _length(tokenizer: Tokenizer, text: str) -> int:
+    return len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def read_file(documents: DataFrame, path: str) -> str:
+def read_file(path: str) -> str:
     """A small text file, read where the job is started; workers get its content."""
     with open(path, encoding="utf-8") as f:
         return f.read()
@@ -54,23 +54,25 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_tokens: int = 10
     """
     spark = documents.sparkSession
     for_python_workers(spark)
-    definition = read_file(documents, tokenizer_path)
-    special = [t.content for t in _tokenizer(definition).get_added_tokens_decoder().values()]
-    known = {p: _length(definition, " " + p) for p in frequent_pieces(documents) if not any(s in p for s in special)}
+    definition = read_file(tokenizer_path)
+    tokenizer = _tokenizer(definition)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    known = {p: _length(tokenizer, " " + p) for p in frequent_pieces(documents) if not any(s in p for s in special)}
     shared = spark.sparkContext.broadcast((definition, special, known))
 
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         definition, special, known = shared.value
-        later = PieceCache(lambda p: _length(definition, " " + p), known=known)
+        tokenizer = _tokenizer(definition)  # once a task: each call compares the whole definition
+        later = PieceCache(lambda p: _length(tokenizer, " " + p), known=known)
 
         def plain(text: str) -> int:
             first, *rest = pieces(text)
-            return _length(definition, first) + sum(map(later.__getitem__, rest))
+            return _length(tokenizer, first) + sum(map(later.__getitem__, rest))
 
         def count(text: str) -> int:
             if any(s in text for s in special):
-                return _length(definition, text)
+                return _length(tokenizer, text)
             return plain(text)
 
         for texts in batches:
