@@ -35,7 +35,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the order of the mix; sources small for their weight repeat."""
-    return mixing.in_mix_order(mixing.mix(docs))
+    return mixing.in_mix_order(docs)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

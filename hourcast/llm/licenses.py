@@ -80,12 +80,13 @@ def _vector(terms: Counter, weights: dict[str, float], other: float) -> tuple[di
 def best_notice(text: str, templates: list[tuple[str, dict[str, float], float, int]], weights: dict[str, float]) -> tuple[str | None, float]:
     """The licence whose template is most similar to a passage of the text, and the cosine."""
     best, done, other = (None, 0.0), -1, max(weights.values(), default=1.0)
+    lower = text.lower() if _HINT.search(text) else ""
     for hint in _HINT.finditer(text):
         if hint.start() < done:
             continue
         line = max(text.rfind("\n", max(0, hint.start() - 300), hint.start()), text.rfind(". ", max(0, hint.start() - 300), hint.start())) + 1
         start = max(line, hint.start() - 300)
-        words = [m for m, _ in zip(_WORD.finditer(text.lower(), start, start + 12 * _REACH_WORDS), range(_REACH_WORDS))]
+        words = [m for m, _ in zip(_WORD.finditer(lower, start, start + 12 * _REACH_WORDS), range(_REACH_WORDS))]
         done = hint.end()
         for name, vector, norm, size in templates:
             # As many words as the template has, so that text after a short notice doesn't dilute it.

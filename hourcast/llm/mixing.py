@@ -73,6 +73,11 @@ def mix(
     ``epoch`` counts the repeats from 0.  Empty texts count as one character.
     Equal rows are interchangeable; an empty table gives an empty mix.
     """
+    return _mixed(documents, weights, block_chars)[0]
+
+
+def _mixed(documents: DataFrame, weights: dict[str, int] | None, block_chars: int) -> tuple[DataFrame, int]:
+    """The mix and its last slot."""
     spark = documents.sparkSession
     chars = F.greatest(F.length(whole(F.col("text"))), F.lit(1)).cast("long")
     source = F.coalesce(F.col("source"), F.lit(OTHER))
@@ -118,16 +123,15 @@ def mix(
     turn = F.col("epoch") * F.col("n_blocks") + F.col("block")
     due = repeated.select("doc", "group", "epoch", "place", F.floor(turn / F.col("w")).alias("cycle_no"), (turn % F.col("w")).alias("k"))
     slot = (F.col("cycle_no") * cycle + F.col("at")).alias("slot")
-    return due.join(F.broadcast(pattern), ["group", "k"]).select("doc", "group", "epoch", slot, "place").where(F.col("slot") <= last)
+    return due.join(F.broadcast(pattern), ["group", "k"]).select("doc", "group", "epoch", slot, "place").where(F.col("slot") <= last), last
 
 
-def in_mix_order(mixed: DataFrame, partitions: int | None = None) -> DataFrame:
+def in_mix_order(documents: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents of a mix with their own columns, stored in the order of the mix.
 
     Slots hold about the same amount of text, so equal runs of slots make equal partitions.
     """
-    spark = mixed.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    last = mixed.agg(F.max("slot")).first()[0] or 0
+    mixed, last = _mixed(documents, weights, block_chars)
+    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = mixed.repartitionById(n, F.floor(F.col("slot") * n / (last + 1)).cast("int"))
     return ordered.sortWithinPartitions("slot", "place").select("doc.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hourcast.llm.text import for_python_workers
 
 #: Rows of a block of candidates, and of a block of queries that meets it.
-CANDIDATES, QUERIES = 4_096, 1_024
+CANDIDATES, QUERIES = 2_048, 1_024
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
