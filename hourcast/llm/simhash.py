@@ -154,6 +154,6 @@ def one_of_each(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int
     keep = chosen.select(F.col("first.doc_id").alias("keep_id"), F.col("first.content").alias("keep_content"))
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc")
     kept = documents.select(row, F.col("doc_id").alias("id"), content_key(F.col("text")).alias("content")).join(
-        keep, F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("content") == F.col("keep_content")), "left_semi"
+        keep.hint("merge"), F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("content") == F.col("keep_content")), "left_semi"
     )
     return kept.dropDuplicates(["id", "content"]).select("doc.*")
