@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import timecols as T
-from hourcast.operators.calendars import FLAG_COLUMNS, PROMO_COLUMNS, indicator_columns, shop_calendar_utc
+from hourcast.operators.calendars import FLAG_COLUMNS, INDICATOR_COLUMNS, PROMO_COLUMNS, indicator_columns, shop_calendar_utc
 
 LAGS = (1, 4, 8, 24, 168)
 WARM_UP_ROWS = max(LAGS)
@@ -27,6 +27,8 @@ FEATURE_COLUMNS = [
     "k_open", "g_open", "hours_open", *WEATHER_FEATURES,
 ]
 TRAINING_COLUMNS = ["location", "times", "sales", *FEATURE_COLUMNS]
+#: What the linear models see: without the indicators they would not know the hour of day.
+MODEL_COLUMNS = [*FEATURE_COLUMNS, *INDICATOR_COLUMNS]
 
 
 def align_sources(

@@ -111,8 +111,7 @@ def solve_linear(n: int, mean: np.ndarray, m2: np.ndarray, alpha: float = 0.0) -
 
     alpha > 0: ridge with the intercept unpenalised, unique solution.
     alpha = 0: least squares with the minimum-norm coefficients for the centred
-    features.  Constant features get 0; exactly repeated features (equal moment rows)
-    are fitted once and share the weight equally, which is the minimum-norm split.
+    features: constant ones get 0, repeated ones share their weight equally.
     """
     p = len(mean) - 1
     C = m2[:p, :p]
@@ -123,17 +122,16 @@ def solve_linear(n: int, mean: np.ndarray, m2: np.ndarray, alpha: float = 0.0) -
         beta = np.linalg.solve(C + alpha * np.eye(p), c)
         return float(my - beta @ mx), beta
     scale = np.sqrt(np.maximum(np.diag(C), 0.0) / max(n, 1))
-    varying = scale > 1e-10 * np.maximum(1.0, np.abs(mx))
-    groups: dict[tuple, list[int]] = {}
-    for j in np.flatnonzero(varying):
-        groups.setdefault(tuple(m2[j].tolist()), []).append(j)
-    reps = [g[0] for g in groups.values()]
-    if reps:
-        d = np.sqrt(np.diag(C)[reps])
-        S = C[np.ix_(reps, reps)] / np.outer(d, d)
-        b = np.linalg.pinv(S, rcond=1e-10, hermitian=True) @ (c[reps] / d) / d
-        for bj, g in zip(b, groups.values()):
-            beta[g] = bj / len(g)
+    varying = np.flatnonzero(scale > 1e-10 * np.maximum(1.0, np.abs(mx)))
+    if len(varying):
+        # Solved for features of equal spread, where it is well conditioned.  What the data
+        # leave free is then taken out in the features' own units, for the smallest norm there.
+        d = np.sqrt(np.diag(C)[varying])
+        values, vectors = np.linalg.eigh(C[np.ix_(varying, varying)] / np.outer(d, d))
+        fixed = values > 1e-10 * values[-1]
+        b = vectors[:, fixed] @ (vectors[:, fixed].T @ (c[varying] / d) / values[fixed]) / d
+        free, _ = np.linalg.qr(vectors[:, ~fixed] / d[:, None])
+        beta[varying] = b - free @ (free.T @ b)
     return float(my - beta @ mx), beta
 
 

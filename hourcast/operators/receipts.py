@@ -186,12 +186,12 @@ def hourly_sales(
 ) -> DataFrame:
     """Till export rows to dense hourly unit counts per shop in UTC.
 
-    Keeps Details exports and shops matching ``pattern`` (both filters reach the
-    scan), collapses repeated export rows, drops rows without a valid time or shop,
+    Keeps Details exports and shops whose code contains ``pattern`` as it is written (both
+    filters reach the scan), collapses repeated export rows, drops rows without a valid time or shop,
     converts Helsinki wall clock to UTC, splits large sales and counts units per hour,
     with zero for empty hours between a shop's first and last hour.
     """
-    rows = filter_location(matching_files(receipts, file_pattern), pattern)
+    rows = matching_files(receipts, file_pattern).where(F.col("location").contains(pattern))
     units = split_large_sales(clean_sales(dedupe_receipts(rows, with_times=True)))
     return hourly_units(units)
 

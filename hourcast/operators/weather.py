@@ -16,11 +16,14 @@ CHUNK_DAYS = 7
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per reading of each response: the parallel arrays zipped by position.
 
-    A shorter array gives NULL past its end; readings without a time are dropped and
-    NaN becomes NULL.
+    A shorter array gives NULL past its end, and so does a missing one; readings without a
+    time are dropped and NaN becomes NULL.
     """
+    none = F.lit([]).cast("array<double>")
     zipped = F.arrays_zip(
-        F.col("times").alias("t"), F.col("temp").alias("temp"), F.col("precip").alias("precip")
+        F.col("times").alias("t"),
+        F.coalesce("temp", none).alias("temp"),
+        F.coalesce("precip", none).alias("precip"),
     )
     return (
         responses.select("response_id", "station_id", "fetched_at", F.inline(zipped))

@@ -297,15 +297,16 @@ def scan_training_table(spark, data_dir):
 
 
 def write_csv(spark, data_dir):
-    """Export the written training table as headed CSV and read it back."""
+    """Export the written training table as headed CSV, read it back and compare."""
     from hourcast.sources.files import read_training_csv, write_training_csv
 
     table = stored_training_table(spark, data_dir)
     folder = run_dir(spark, "training_csv")
     write_training_csv(table, folder)
-    # A second export into the same folder replaces the first.
-    write_training_csv(table, folder)
     back = read_training_csv(spark, folder)
+    changed = back.exceptAll(table.select(*back.columns)).count() + table.select(*back.columns).exceptAll(back).count()
+    if changed:
+        raise ValueError(f"{changed} rows of the export in {folder} differ from the table")
     return back.select(*X.TRAINING_COLUMNS)
 
 
@@ -323,18 +324,18 @@ def train_test_split(spark, data_dir, seed: int = M.DEFAULT_SEED, trial: int = M
 
 
 def _ols_predictions(training: DataFrame) -> DataFrame:
-    models = M.fit_linear(training, X.FEATURE_COLUMNS)
-    return M.score_linear(training, models, X.FEATURE_COLUMNS).select("location", "times", "sales", "prediction")
+    models = M.fit_linear(training, X.MODEL_COLUMNS)
+    return M.score_linear(training, models, X.MODEL_COLUMNS).select("location", "times", "sales", "prediction")
 
 
 def fit_ols(spark, data_dir):
-    return _ols_predictions(training_table(spark, data_dir))
+    return _ols_predictions(stored_training_table(spark, data_dir))
 
 
 def fit_ridge(spark, data_dir, alpha: float = 1.0):
-    t = training_table(spark, data_dir)
-    models = M.fit_linear(t, X.FEATURE_COLUMNS, alpha=alpha)
-    return M.score_linear(t, models, X.FEATURE_COLUMNS).select("location", "times", "sales", "prediction")
+    t = stored_training_table(spark, data_dir)
+    models = M.fit_linear(t, X.MODEL_COLUMNS, alpha=alpha)
+    return M.score_linear(t, models, X.MODEL_COLUMNS).select("location", "times", "sales", "prediction")
 
 
 def fit_mean_baseline(spark, data_dir):
@@ -343,21 +344,21 @@ def fit_mean_baseline(spark, data_dir):
 
 def fit_sales_model(spark, data_dir):
     """Fit, store the models and write the coefficient table; return the table."""
-    t = training_table(spark, data_dir)
-    models = M.fit_linear(t, X.FEATURE_COLUMNS)
+    t = stored_training_table(spark, data_dir)
+    models = M.fit_linear(t, X.MODEL_COLUMNS)
     out = run_dir(spark, "sales_model")
-    stored = save_models(models, f"{out}/models", X.FEATURE_COLUMNS)
-    return materialize(M.coefficient_table(stored, X.FEATURE_COLUMNS), f"{out}/coefficients")
+    stored = save_models(models, f"{out}/models", X.MODEL_COLUMNS)
+    return materialize(M.coefficient_table(stored, X.MODEL_COLUMNS), f"{out}/coefficients")
 
 
 def model_store(spark, data_dir):
     """Predictions of the fitted models before saving and after loading them back."""
-    t = training_table(spark, data_dir)
-    models = M.fit_linear(t, X.FEATURE_COLUMNS)
+    t = stored_training_table(spark, data_dir)
+    fitted = materialize(M.fit_linear(t, X.MODEL_COLUMNS), run_dir(spark, "fitted_models"))
     path = run_dir(spark, "model_store")
-    saved = save_models(models, path, X.FEATURE_COLUMNS)
+    save_models(fitted, path, X.MODEL_COLUMNS)
     loaded, features = load_models(spark, path)
-    before = M.score_linear(t, saved, X.FEATURE_COLUMNS).select(
+    before = M.score_linear(t, fitted, X.MODEL_COLUMNS).select(
         "location", "times", F.col("prediction").alias("prediction_saved")
     )
     after = M.score_linear(t, loaded, features).select(
@@ -419,10 +420,12 @@ def future_features(spark, data_dir):
 
 
 def score_model(spark, data_dir):
-    t = training_table(spark, data_dir)
-    models = M.fit_linear(t, X.FEATURE_COLUMNS)
-    feats = _future_features(spark, data_dir, t, True)
-    return M.score_linear(feats, models, X.FEATURE_COLUMNS).select("request_id", "location", "times", "prediction")
+    t = stored_training_table(spark, data_dir)
+    path = run_dir(spark, "sales_model")
+    save_models(M.fit_linear(t, X.MODEL_COLUMNS), path, X.MODEL_COLUMNS)
+    models, features = load_models(spark, path)
+    feats = _future_features(spark, data_dir, t.select(*X.TRAINING_COLUMNS), True)
+    return M.score_linear(feats, models, features).select("request_id", "location", "times", "prediction")
 
 
 def daily_forecast(spark, data_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
@@ -55,32 +57,29 @@ def read_timeseries_csv(spark: SparkSession, path: str, schema: Ty.StructType, t
     return reader.csv(path)
 
 
-_WRITTEN: set[str] = set()
-
-
 def write_training_csv(table: DataFrame, folder: str) -> None:
-    """Headed CSV export.
+    """Headed CSV export into a new part of ``folder`` that replaces earlier ones on reading.
 
-    A folder this process exported before is replaced; any other existing folder is
-    left alone and the write fails.  Times are ISO-8601 with offset; Spark writes doubles
-    in their shortest exact form, so every value reads back unchanged.
+    Nothing is deleted, so a failed export leaves the last one in force.  Times are ISO-8601
+    with offset; Spark writes doubles in their shortest exact form, so every value reads back
+    unchanged.
     """
-    mode = "overwrite" if folder in _WRITTEN else "errorifexists"
     (
         table.select(*[f.name for f in TRAINING_SCHEMA.fields])
-        .write.mode(mode)
+        .write.mode("errorifexists")
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(folder)
+        .csv(f"{folder}/export={time.time_ns():020d}")
     )
-    _WRITTEN.add(folder)
 
 
 def read_training_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return (
+    """The newest export in ``folder``."""
+    reader = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .schema(TRAINING_SCHEMA)
-        .csv(folder)
     )
+    newest = max(f.rsplit("/", 1)[0] for f in reader.csv(folder).inputFiles())
+    return reader.csv(newest)

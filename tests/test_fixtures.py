@@ -54,7 +54,7 @@ def test_hourly_sales_example(spark):
     )
     # line_id differs per row above; make the two copies share one.
     df = df.withColumn("line_id", F.when(F.col("line_id") == 2, 1).otherwise(F.col("line_id")))
-    got = {(r.times.hour, r.sales) for r in R.hourly_sales(df, "ja").collect()}
+    got = {(r.times.hour, r.sales) for r in R.hourly_sales(df, "JA").collect()}
     assert got == {(10, 2), (11, 2), (12, 0), (13, 1)}
 
 
@@ -182,3 +182,31 @@ def test_metrics_example(spark):
     assert E.daily_mae(df).first().daily_mae == pytest.approx(2 / 3)
     const = spark.createDataFrame([("A", base, 2, 2.0)], "location string, times timestamp, sales bigint, prediction double")
     assert E.regression_metrics(const).first().hourly_r2 == 1.0
+
+
+def test_readings_survive_missing_arrays(spark):
+    from hourcast.operators.weather import weather_observations
+
+    t = lambda h: dt.datetime(2025, 1, 1, h)
+    rows = [
+        (1, 7, t(12), [t(0), t(1)], None, [0.5, 1.5]),
+        (2, 7, t(12), [t(2), t(3), None], [1.0], None),
+        (3, 8, t(10), [t(0)], [4.0], [2.0]),
+        (4, 8, t(11), [t(0)], None, None),
+    ]
+    schema = "response_id long, station_id long, fetched_at timestamp, times array<timestamp>, temp array<double>, precip array<double>"
+    got = weather_observations(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.station_id, r.times.hour, r.temp_vals, r.precip_vals) for r in got} == {
+        (7, 0, None, 0.5), (7, 1, None, 1.5), (7, 2, 1.0, None), (7, 3, None, None), (8, 0, None, None),
+    }
+
+
+def test_second_export_replaces_the_first_on_reading(spark, tmp_path):
+    from hourcast.sources.files import TRAINING_SCHEMA, read_training_csv, write_training_csv
+
+    row = lambda sales: [("JA1", dt.datetime(2025, 1, 1), sales, *[1] * (len(TRAINING_SCHEMA) - 3))]
+    fields = [(f.name, f.dataType.simpleString()) for f in TRAINING_SCHEMA]
+    for sales in (1, 2):
+        values = [float(v) if kind == "double" else v for v, (_, kind) in zip(row(sales)[0], fields)]
+        write_training_csv(spark.createDataFrame([tuple(values)], TRAINING_SCHEMA), str(tmp_path))
+    assert [r.sales for r in read_training_csv(spark, str(tmp_path)).collect()] == [2]
