@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.pieces import PieceCache
-from hourcast.llm.text import for_python_workers, sampled_rows, whole
+from hourcast.llm.text import for_python_workers, rows_out, sampled_rows, whole
 from hourcast.session import materialize, run_dir
 
 #: Documents with a known language to learn letter statistics from, at most.
@@ -70,7 +70,7 @@ def learn(documents: DataFrame, limit: int = TRAIN_LIMIT) -> LetterModel:
                     padded = f" {word} "
                     counter.update(padded[i : i + 3] for i in range(len(padded) - 2))
         for lang, counter in counts.items():
-            yield pd.DataFrame({"lang": lang, "triple": list(counter), "n": list(counter.values())})
+            yield rows_out(lang=[lang] * len(counter), triple=list(counter), n=list(counter.values()))
 
     counted = known.mapInPandas(triples, "lang string, triple string, n long").groupBy("lang", "triple").agg(F.sum("n").alias("n"))
     rows = counted.where("n >= 3").toPandas()

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.text import for_python_workers, spaced, whole
+from hourcast.llm.text import for_python_workers, rows_out, spaced, whole
 from hourcast.session import materialize, run_dir
 
 #: Lowest cosine at which a passage counts as a licence's notice.
@@ -119,7 +119,8 @@ def scan(files: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, th
     @F.pandas_udf("license string, similarity double")
     def notice(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([best_notice(t, *shared.value) for t in texts], columns=["license", "similarity"])
+            found = [best_notice(t, *shared.value) for t in texts]
+            yield rows_out(license=[n for n, _ in found], similarity=[s for _, s in found])
 
     row = F.struct(*[F.col(f"`{c}`") for c in files.columns])
     found = files.select(row.alias("file"), directory(F.col("path")).alias("dir"), notice(whole(F.col("text"))).alias("n"))

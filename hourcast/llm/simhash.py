@@ -122,10 +122,11 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``content``, ``fp`` and ``component_id`` for each row of ``documents``.
+    """``doc_id``, ``content``, ``fp``, ``component`` and ``component_id`` for each row of ``documents``.
 
     Rows link when their fingerprints differ in at most ``max_bits`` bits; ``component_id``
-    is the smallest ``doc_id`` reachable over links.  NULL and empty texts have fingerprint 0
+    is the smallest ``doc_id`` reachable over links, and ``component`` names the group also where
+    ids repeat.  NULL and empty texts have fingerprint 0
     and link like any other.  Rows with a NULL ``doc_id`` take part; a component of only such
     rows has a NULL id.  Repeated rows stay as they are.
     """
@@ -138,8 +139,8 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits:
         "fp", "first_id", F.coalesce("component", "fp").alias("component")
     )
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_fp = named.join(ids, "component").select("fp", "component_id")
-    return rows.join(by_fp, "fp").select("doc_id", "content", "fp", "component_id")
+    by_fp = named.join(ids, "component").select("fp", "component", "component_id")
+    return rows.join(by_fp, "fp").select("doc_id", "content", "fp", "component", "component_id")
 
 
 def one_of_each(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -148,7 +149,7 @@ def one_of_each(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int
     The row with the smallest ``doc_id`` stays (NULL ids last, then by content).
     """
     groups = near_duplicates(documents, width, max_bits)
-    chosen = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("lone")).agg(
+    chosen = groups.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")).alias("first")
     )
     keep = chosen.select(F.col("first.doc_id").alias("keep_id"), F.col("first.content").alias("keep_content"))

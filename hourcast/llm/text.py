@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +62,8 @@ def for_python_workers(spark: SparkSession) -> None:
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def rows_out(**columns: list) -> pd.DataFrame:
+    """Plain Python values as a frame for Spark; object columns turn into single Arrow arrays."""
+    return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns.items()})

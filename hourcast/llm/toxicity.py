@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.text import for_python_workers, sampled_rows, whole
+from hourcast.llm.text import for_python_workers, rows_out, sampled_rows, whole
 
 #: Labelled documents to learn from, at most; their ids are broadcast.
 TRAIN_LIMIT = 20_000
@@ -117,7 +117,7 @@ def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) ->
                 counts[int(toxic)].update(found)
                 counts[int(toxic)][""] += 1
         for toxic, counter in counts.items():
-            yield pd.DataFrame({"entry": list(counter), "toxic": toxic, "n": list(counter.values())})
+            yield rows_out(entry=list(counter), toxic=[toxic] * len(counter), n=list(counter.values()))
 
     by_entry = texts.mapInPandas(beginnings, "entry string, toxic int, n long").groupBy("entry").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("c")
@@ -141,7 +141,7 @@ def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) ->
                 folded = fold(text)
                 said = {p for end, (n, _) in automaton.iter(folded) for p in phrases(folded, end - n + 1)} if automaton else ()
                 out += [(p, int(toxic)) for p in said]
-            yield pd.DataFrame(out, columns=["phrase", "toxic"])
+            yield rows_out(phrase=[p for p, _ in out], toxic=[t for _, t in out])
 
     said = texts.mapInPandas(uses, "phrase string, toxic int").groupBy("phrase").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
     harmless = said.where((F.col("n") - F.col("t") >= MIN_TOXIC) & (F.col("t") * 10 <= F.col("n")))
