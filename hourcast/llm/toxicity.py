@@ -26,8 +26,10 @@ from hourcast.llm.text import for_python_workers, rows_out, sampled_rows, whole
 TRAIN_LIMIT = 20_000
 #: Letters of a lexicon entry.
 SHORTEST, LONGEST = 4, 8
-#: An entry occurs in so many toxic documents at least, and has this log odds or more.
-MIN_TOXIC, MIN_LOG_ODDS = 5, 2.5
+#: An entry occurs in so many toxic documents, and in this share of them, at least.
+MIN_TOXIC, MIN_SHARE = 5, 0.02
+#: Lowest log odds of an entry.
+MIN_LOG_ODDS = 2.5
 #: Entries, and exception phrases, at most.
 MOST_ENTRIES = 5_000
 #: Length counts from this number of words on: a short text is not toxic by one word's share alone.
@@ -43,13 +45,16 @@ LOOKALIKES = str.maketrans({
     "​": None, "‌": None, "‍": None, "⁠": None, "﻿": None, "­": None,
 })
 _WORD = re.compile(r"[^\W\d_]+")
+_MARKS = re.compile("[\u0300-\u036f]+")
+#: A number by itself is not a disguised word.
+_NUMBER = re.compile(r"[0-9](?<!\w[0-9])[0-9]*(?!\w)")
 
 
 def fold(text: str) -> str:
     """Lower-case words without accents, look-alikes and substitutions, with a space before and after each."""
     if not text.isascii():
-        apart = unicodedata.normalize("NFKD", text.casefold())
-        text = "".join(c for c in apart if not unicodedata.combining(c)) if not apart.isascii() else apart
+        text = _MARKS.sub("", unicodedata.normalize("NFKD", text.casefold()))
+    text = _NUMBER.sub(" ", text)
     return " " + " ".join(_WORD.findall(text.lower().translate(LOOKALIKES))) + " "
 
 
@@ -93,10 +98,6 @@ def density(text: str, lexicon: Lexicon, automaton) -> float:
     return total / max(LEAST_WORDS, folded.count(" ") - 1)
 
 
-def _log_odds(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
-    return float(np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1)))
-
-
 def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) -> Lexicon:
     """A lexicon from documents that ``labels`` marks with ``toxic`` 0 or 1.
 
@@ -127,7 +128,7 @@ def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) ->
     if not n_toxic:
         return Lexicon()
     odds = F.log((F.col("t") + 0.5) / (n_toxic + 1)) - F.log((F.col("c") + 0.5) / (n_clean + 1))
-    rows = by_entry.where((F.col("entry") != "") & (F.col("t") >= MIN_TOXIC)).withColumn("w", odds).where(F.col("w") >= MIN_LOG_ODDS)
+    rows = by_entry.where((F.col("entry") != "") & (F.col("t") >= max(MIN_TOXIC, MIN_SHARE * n_toxic))).withColumn("w", odds).where(F.col("w") >= MIN_LOG_ODDS)
     entries = {r.entry: r.w for r in rows.orderBy(F.desc("t"), "entry").limit(MOST_ENTRIES).collect()}
     # A beginning that is itself an entry covers its longer forms.
     weights = {e: w for e, w in entries.items() if not any(e[:n] in entries for n in range(SHORTEST, len(e)))}
