@@ -126,8 +126,8 @@ def find_personal(text: Column) -> Column:
     return found(whole(text))
 
 
-def revealing_terms(documents: DataFrame, found: DataFrame, folder: str) -> DataFrame:
-    """``entity``, ``term`` and ``reveals``: the share of the entity's information that the term gives.
+def revealing_terms(documents: DataFrame, found: DataFrame, folder: str, least: float) -> DataFrame:
+    """``entity``, ``term`` and ``reveals``, the share of the entity's information that the term gives, from ``least``.
 
     ``found`` has ``near`` for every document.  Copies of a passage are one piece of evidence.
     """
@@ -138,23 +138,31 @@ def revealing_terms(documents: DataFrame, found: DataFrame, folder: str) -> Data
         .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
     )
-    pairs = materialize(pairs, f"{folder}/pairs")
-    terms = pairs.select("term").distinct()
-    if not terms.take(1):
-        return pairs.select("entity", "term", F.lit(0.0).alias("reveals"))
-    small = terms.count() <= BROADCAST_TERMS
+    with_entity = contexts.groupBy("entity").agg(F.sum("n").alias("n_entity"))
+    n = F.lit(float(max(2, found.count())))
+    information = F.greatest(-F.log(F.least(F.col("n_entity") / n, F.lit(0.5))), F.lit(1e-9))
+
+    def reveals(n_term: str):
+        given = F.least(F.lit(1.0), F.col("both") / F.greatest(n_term, F.lit(1)))
+        return F.greatest(F.lit(0.0), 1 + F.log(given) / information)
+
+    # A term is in at least as many documents as have it near an entity.  That alone rules out
+    # common words, before any text is counted.
+    near = F.array_distinct(F.flatten("near.terms.term"))
+    at_least = found.select(F.explode(near).alias("term")).groupBy("term").agg(F.count("*").alias("n_near"))
+    likely = pairs.join(with_entity, "entity").join(at_least, "term").where(reveals("n_near") >= least)
+    likely = materialize(likely, f"{folder}/pairs")
+    terms = likely.select("term").distinct()
+    few = terms.count()
+    if not few:
+        return likely.select("entity", "term", F.lit(0.0).alias("reveals"))
     in_text = F.array_distinct(F.split(F.lower(spaced(F.col("text"))), r"[^\p{L}]+"))
     said = documents.select(F.explode(in_text).alias("term"))
     # Few terms: keep only theirs before counting.  Many: count all words, then join the counts.
-    counted = said.join(F.broadcast(terms), "term", "left_semi") if small else said
+    counted = said.join(F.broadcast(terms), "term", "left_semi") if few <= BROADCAST_TERMS else said
     with_term = counted.groupBy("term").agg(F.count("*").alias("n_term"))
-    with_entity = contexts.groupBy("entity").agg(F.sum("n").alias("n_entity"))
-    n = F.lit(float(max(2, documents.count())))
-    given = F.least(F.lit(1.0), F.col("both") / F.greatest("n_term", "both"))
-    information = F.greatest(-F.log(F.least(F.col("n_entity") / n, F.lit(0.5))), F.lit(1e-9))
-    return pairs.join(with_term, "term").join(with_entity, "entity").select(
-        "entity", "term", F.greatest(F.lit(0.0), 1 + F.log(given) / information).alias("reveals")
-    )
+    exact = likely.join(with_term, "term", "left").withColumn("n_term", F.greatest("n_term", "n_near"))
+    return exact.select("entity", "term", reveals("n_term").alias("reveals")).where(F.col("reveals") >= least)
 
 
 def find_disclosures(documents: DataFrame, generalise_from: float = GENERALISE_FROM) -> DataFrame:
@@ -168,7 +176,7 @@ def find_disclosures(documents: DataFrame, generalise_from: float = GENERALISE_F
     folder = run_dir(spark, "disclosures")
     found = documents.select("doc_id", content_key(F.col("text")).alias("content"), find_personal(F.col("text")).alias("f"))
     found = materialize(found.select("doc_id", "content", "f.spans", "f.near"), f"{folder}/found")
-    telling = revealing_terms(documents, found, folder).where(F.col("reveals") >= generalise_from)
+    telling = revealing_terms(documents, found, folder, generalise_from)
     places = (
         found.where(F.size("near") > 0).select("content", F.explode("near").alias("n"))
         .select("content", F.sha2("n.entity", 256).alias("entity"), F.explode("n.terms").alias("t"))
