@@ -148,7 +148,7 @@ def revealing_terms(documents: DataFrame, found: DataFrame, folder: str, least:
 
     # A term is in at least as many documents as have it near an entity.  That alone rules out
     # common words, before any text is counted.
-    near = F.array_distinct(F.flatten("near.terms.term"))
+    near = F.array_distinct(F.flatten("near.terms")["term"])
     at_least = found.select(F.explode(near).alias("term")).groupBy("term").agg(F.count("*").alias("n_near"))
     likely = pairs.join(with_entity, "entity").join(at_least, "term").where(reveals("n_near") >= least)
     likely = materialize(likely, f"{folder}/pairs")
