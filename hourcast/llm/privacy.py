@@ -30,8 +30,6 @@ MIN_CONTEXTS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.75, 0.9
 #: Words on either side of an entity that may reveal it.
 NEAR_WORDS = 8
-#: Terms up to this number are broadcast for counting; more are joined by a shuffle.
-BROADCAST_TERMS = 200_000
 
 #: A match can only begin where a run of local-part characters or digits begins, or where the
 #: last match ended, so the look-behinds change no match and keep long runs linear.
@@ -152,15 +150,10 @@ def revealing_terms(documents: DataFrame, found: DataFrame, folder: str, least:
     at_least = found.select(F.explode(near).alias("term")).groupBy("term").agg(F.count("*").alias("n_near"))
     likely = pairs.join(with_entity, "entity").join(at_least, "term").where(reveals("n_near") >= least)
     likely = materialize(likely, f"{folder}/pairs")
-    terms = likely.select("term").distinct()
-    few = terms.count()
-    if not few:
+    if not likely.take(1):
         return likely.select("entity", "term", F.lit(0.0).alias("reveals"))
     in_text = F.array_distinct(F.split(F.lower(spaced(F.col("text"))), r"[^\p{L}]+"))
-    said = documents.select(F.explode(in_text).alias("term"))
-    # Few terms: keep only theirs before counting.  Many: count all words, then join the counts.
-    counted = said.join(F.broadcast(terms), "term", "left_semi") if few <= BROADCAST_TERMS else said
-    with_term = counted.groupBy("term").agg(F.count("*").alias("n_term"))
+    with_term = documents.select(F.explode(in_text).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     exact = likely.join(with_term, "term", "left").withColumn("n_term", F.greatest("n_term", "n_near"))
     return exact.select("entity", "term", reveals("n_term").alias("reveals")).where(F.col("reveals") >= least)
 
