@@ -32,7 +32,7 @@ from hourcast.session import run_dir
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text in a block, and ids handed on at once.
-BLOCK_CHARS, IDS_AT_ONCE = 16_000_000, 4_000_000
+BLOCK_CHARS, IDS_AT_ONCE = 8_000_000, 2_000_000
 #: Word lists are dealt to so many tasks at most.
 MOST_PARTS = 4_096
 
@@ -211,7 +211,8 @@ def id_bytes(ids: Column) -> Column:
     """Ids as little-endian unsigned 32-bit integers, one after another."""
 
     @F.pandas_udf("binary")
-    def packed(lists: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(x, dtype="<u4").tobytes() for x in lists], dtype=object)
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for lists in batches:
+            yield pd.Series([np.asarray(x, dtype="<u4").tobytes() for x in lists], dtype=object)
 
     return packed(ids)
