@@ -35,6 +35,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_CHARS, IDS_AT_ONCE = 8_000_000, 2_000_000
 #: Word lists are dealt to so many tasks at most.
 MOST_PARTS = 4_096
+#: Words whose ids a task keeps in memory; it starts over when full.
+CACHED_WORDS = 200_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -138,16 +140,16 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = PATTERN, block_
     def encode_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = encoder(ranks.value, pattern)
 
-        def ids_of(word: str) -> np.ndarray:
-            return np.array(bpe.encode_ordinary(word[1:] if word[0] == "\n" else " " + word), dtype=np.uint32)
+        def ids_of(word: str) -> bytes:
+            return np.array(bpe.encode_ordinary(word[1:] if word[0] == "\n" else " " + word), dtype="<u4").tobytes()
 
-        known = PieceCache(ids_of, most=1_000_000)
+        known = PieceCache(ids_of, most=CACHED_WORDS)
         for lists in batches:
             out = []
             for block, part, packed in zip(lists["block"], lists["part"], lists["words"]):
                 words = zstandard.decompress(packed).split(b"\xff")
                 ids = [known[w.decode("utf-8", "surrogatepass")] for w in words]
-                out.append((block, part, _pack(np.array([len(x) for x in ids])), _pack(np.concatenate(ids))))
+                out.append((block, part, _pack(np.array([len(x) // 4 for x in ids])), _pack(np.frombuffer(b"".join(ids), dtype="<u4"))))
             yield pd.DataFrame(out, columns=["block", "part", "sizes", "ids"])
 
     lists = blocks.select("block", F.posexplode("lists").alias("part", "words")).where("words is not null")
