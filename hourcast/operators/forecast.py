@@ -34,8 +34,9 @@ def recent_history(requests: DataFrame, training: DataFrame, rows: int = WARM_UP
     """The last ``rows`` training rows at or before each request time.
 
     Training rows get a position per shop; the position of each request's last row
-    comes from an as-of pass over the shop's series (one window, bounded by the shop's
-    hours).  Each request then expands to its ``rows`` positions and meets the history
+    comes from an as-of pass over the shop's series.  Training rows are whole hours, so the
+    pass takes each hour with requests once and is bounded by the shop's hours, not by its
+    requests.  Each request then expands to its ``rows`` positions and meets the history
     by an equi-join on (location, position), so a busy shop never forms a many-to-many
     range join.
     """
@@ -43,10 +44,10 @@ def recent_history(requests: DataFrame, training: DataFrame, rows: int = WARM_UP
     hist = training.select("location", "times", "temp_vals", "precip_vals").withColumn(
         "position", F.row_number().over(pos_w)
     )
-    req = requests.select("request_id", "location", "requested_at")
-    marks = hist.select("location", "times", "position", F.lit(None).cast("long").alias("request_id"), F.lit(0).alias("_o"))
-    asks = req.select(
-        "location", F.col("requested_at").alias("times"), F.lit(None).cast("int").alias("position"), "request_id", F.lit(1).alias("_o")
+    req = requests.select("request_id", "location", F.date_trunc("hour", "requested_at").alias("hour"))
+    marks = hist.select("location", "times", "position", F.lit(0).alias("_o"))
+    asks = req.select("location", F.col("hour").alias("times")).distinct().select(
+        "location", "times", F.lit(None).cast("int").alias("position"), F.lit(1).alias("_o")
     )
     w = Window.partitionBy("location").orderBy("times", "_o").rowsBetween(Window.unboundedPreceding, 0)
     last = (
@@ -54,9 +55,9 @@ def recent_history(requests: DataFrame, training: DataFrame, rows: int = WARM_UP
         .withColumn("_last", F.last("position", ignorenulls=True).over(w))
         .filter(F.col("_o") == 1)
         .filter(F.col("_last").isNotNull())
-        .select("request_id", "location", "_last")
+        .select("location", F.col("times").alias("hour"), "_last")
     )
-    wanted = last.select(
+    wanted = req.join(last, ["location", "hour"]).select(
         "request_id",
         "location",
         F.explode(F.sequence(F.greatest(F.col("_last") - rows + 1, F.lit(1)), F.col("_last"))).alias("position"),

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import timecols as T
+from hourcast.operators.asof import latest_not_after, series_by_time
 
 # Level and parameter names of the two grid fields a forecast needs.
 TEMPERATURE_FIELD = (2, "2 metre temperature")
 RAIN_FIELD = (10, "surface precipitation amount, rain, convective")
 FORECAST_HOURS = 120
+# Cells along each side of a tile.
+TILE_CELLS = 32
 
 
 def latest_run(grid: DataFrame) -> DataFrame:
@@ -57,15 +60,31 @@ def nearest_grid_point(locations: DataFrame, grid: DataFrame) -> DataFrame:
     """Per shop, the grid cell closest to its box centre in plain degrees.
 
     Ties go to the smaller (ir, ic): the minimum of a struct compares field by field.
-    Candidates are the distinct cells of the shop's grid, one small row per cell.
+    Cells are grouped into tiles.  The nearest cell is no farther than the far corner of any
+    tile, so a shop meets only the cells of tiles that begin within the least such distance.
     """
     centres = bbox_centre(locations).join(locations.select("location", "grid_id"), "location").filter(
         F.col("lat_c").isNotNull() & F.col("grid_id").isNotNull()
     )
-    cells = grid.select("grid_id", "ir", "ic", "lat", "lon").distinct()
+    tile = [F.floor(F.col(c) / TILE_CELLS).alias(f"tile_{c}") for c in ("ir", "ic")]
+    cells = grid.where("lat is not null and lon is not null").select("grid_id", "ir", "ic", "lat", "lon", *tile).distinct()
+    edges = [f(c).alias(f"{f.__name__}_{c}") for c in ("lat", "lon") for f in (F.min, F.max)]
+    boxes = cells.groupBy("grid_id", "tile_ir", "tile_ic").agg(*edges)
+    boxes = boxes.groupBy("grid_id").agg(F.collect_list(F.struct(*[c for c in boxes.columns if c != "grid_id"])).alias("boxes"))
+
+    def gap(b, c):
+        return F.greatest(b[f"min_{c}"] - F.col(f"{c}_c"), F.col(f"{c}_c") - b[f"max_{c}"], F.lit(0.0)) ** 2
+
+    def reach(b, c):
+        return F.greatest(F.abs(b[f"min_{c}"] - F.col(f"{c}_c")), F.abs(b[f"max_{c}"] - F.col(f"{c}_c"))) ** 2
+
+    least = F.array_min(F.transform("boxes", lambda b: reach(b, "lat") + reach(b, "lon")))
+    near = centres.join(boxes, "grid_id").withColumn("least", least)
+    near = near.withColumn("b", F.explode(F.filter("boxes", lambda b: gap(b, "lat") + gap(b, "lon") <= F.col("least"))))
+    near = near.select("location", "grid_id", "lat_c", "lon_c", "b.tile_ir", "b.tile_ic")
     d2 = (F.col("lat") - F.col("lat_c")) ** 2 + (F.col("lon") - F.col("lon_c")) ** 2
     best = (
-        centres.join(cells, "grid_id")
+        near.join(cells, ["grid_id", "tile_ir", "tile_ic"])
         .groupBy("location", "grid_id")
         .agg(F.min(F.struct(d2.alias("dist2"), "ir", "ic", "lat", "lon")).alias("b"))
     )
@@ -83,13 +102,9 @@ def point_forecast(
     """
     cell = nearest_grid_point(locations, grid)
     req = requests.join(cell, "location").select("request_id", "location", "requested_at", "grid_id", "ir", "ic")
-    runs = grid.select("grid_id", "run").distinct()
-    chosen = (
-        req.join(runs, (req.grid_id == runs.grid_id) & (runs.run <= req.requested_at))
-        .groupBy("request_id")
-        .agg(F.max("run").alias("run"))
-    )
-    wanted = req.join(chosen, "request_id")
+    runs = series_by_time(grid.select("grid_id", "run").distinct(), "grid_id", "run", "run", "runs")
+    wanted = req.join(runs, "grid_id").withColumn("run", latest_not_after("runs", "requested_at")["at"]).drop("runs")
+    wanted = wanted.where("run is not null")
     keys = wanted.select("grid_id", "run", "ir", "ic").distinct()
     cut = grid.join(keys, ["grid_id", "run", "ir", "ic"], "left_semi")
     values = grid_lookup(cut)

@@ -27,18 +27,22 @@ def train_test_split(
     df: DataFrame,
     keys: list[str] = ["location"],
     seed: int = DEFAULT_SEED,
-    trial: int = DEFAULT_TRIAL,
+    trial: int | str = DEFAULT_TRIAL,
     test_fraction: float = TEST_FRACTION,
     time: str = "times",
 ) -> DataFrame:
     """Mark exactly ceil(n * test_fraction) rows of each series as test.
 
+    ``trial`` is a number, or the name of a column that holds one; each is split on its own.
+
     Rows are ranked by a hash of (seed, trial, key, time), so the split depends on those
     values alone, not on partitioning or row order; a new trial gives a new split.
     """
-    h = F.xxhash64(F.lit(seed), F.lit(trial), *[F.col(k) for k in keys], F.col(time))
-    w = Window.partitionBy(*keys).orderBy(h, F.col(time))
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    by_column = isinstance(trial, str)
+    h = F.xxhash64(F.lit(seed), F.col(trial) if by_column else F.lit(trial), *[F.col(k) for k in keys], F.col(time))
+    series = Window.partitionBy(*keys, *([trial] if by_column else []))
+    w = series.orderBy(h, F.col(time))
+    n = F.count(F.lit(1)).over(series)
     return df.withColumn("is_test", F.row_number().over(w) <= F.ceil(n * F.lit(test_fraction)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import timecols as T
+from hourcast.operators.asof import latest_not_after, series_by_time
 
 
 def _interest_rank():
@@ -70,32 +71,24 @@ def upsample_ffill(trend: DataFrame) -> DataFrame:
 def latest_with_fallback(requests: DataFrame, locations: DataFrame, exports: DataFrame) -> DataFrame:
     """Per request: the newest fetch available at request time, else the history value.
 
-    Fetches are first reduced to one row per (keyword, fetch) holding its newest week,
-    and the merged history to its weekly points, so the non-equi joins on
-    ``fetched_at <= requested_at`` meet a few rows per keyword and not the hourly trend.
+    Each keyword has one row with its fetches and one with its weeks, as sorted arrays.  A
+    request looks its value up there, so rows never multiply however many shops share a keyword.
     """
     req = requests.join(locations.select("location", "keyword"), "location").select(
         "request_id", "keyword", "requested_at"
     )
     per_fetch = exports.groupBy("keyword", "fetched_at").agg(
-        F.max_by("interest", F.struct(F.col("date"), _interest_rank().alias("r"))).alias("interest")
+        F.max_by("interest", F.struct(F.col("date"), _interest_rank().alias("r"))).cast("double").alias("trend")
     )
-    fetched = (
-        req.join(per_fetch, (req.keyword == per_fetch.keyword) & (per_fetch.fetched_at <= req.requested_at))
-        .groupBy("request_id")
-        .agg(F.max_by("interest", "fetched_at").alias("fetch_trend"), F.lit(True).alias("_has_fetch"))
-    )
-    merged = merge_trend_fetches(exports).select("keyword", F.col("times").alias("pt"), "trend")
-    history = (
-        req.join(merged, (req.keyword == merged.keyword) & (merged.pt <= req.requested_at))
-        .groupBy("request_id")
-        .agg(F.max_by("trend", "pt").alias("hist_trend"), F.lit(True).alias("_has_hist"))
+    fetches = series_by_time(per_fetch, "keyword", "fetched_at", "trend", "fetches")
+    weeks = series_by_time(merge_trend_fetches(exports), "keyword", "times", "trend", "weeks")
+    found = req.join(fetches, "keyword", "left").join(weeks, "keyword", "left").select(
+        "request_id",
+        latest_not_after("fetches", "requested_at").alias("fetch"),
+        latest_not_after("weeks", "requested_at").alias("week"),
     )
-    out = req.select("request_id").join(fetched, "request_id", "left").join(history, "request_id", "left")
-    return out.select(
+    return found.select(
         "request_id",
-        F.when(F.col("_has_fetch"), F.col("fetch_trend").cast("double"))
-        .otherwise(F.col("hist_trend"))
-        .alias("trend"),
-        F.when(F.col("_has_fetch"), "fetch").when(F.col("_has_hist"), "history").otherwise("none").alias("source"),
+        F.when(F.col("fetch").isNotNull(), F.col("fetch.value")).otherwise(F.col("week.value")).alias("trend"),
+        F.when(F.col("fetch").isNotNull(), "fetch").when(F.col("week").isNotNull(), "history").otherwise("none").alias("source"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import timecols as T
 from hourcast.operators import calendars as C
+from hourcast.operators import compare
 from hourcast.operators import evaluate as E
 from hourcast.operators import features as X
 from hourcast.operators import forecast as FC
@@ -206,11 +207,12 @@ def rolling_features(spark, data_dir):
 
 
 def ingest_trend_exports(spark, data_dir):
-    return TR.merge_trend_fetches(_read(spark, data_dir, S.TREND_EXPORTS))
+    """Write the merged weekly trend table and return it."""
+    return materialize(TR.merge_trend_fetches(_read(spark, data_dir, S.TREND_EXPORTS)), run_dir(spark, "trend"))
 
 
 def upsample_ffill(spark, data_dir):
-    return TR.upsample_ffill(ingest_trend_exports(spark, data_dir))
+    return TR.upsample_ffill(TR.merge_trend_fetches(_read(spark, data_dir, S.TREND_EXPORTS)))
 
 
 def latest_with_fallback(spark, data_dir):
@@ -375,6 +377,11 @@ def daily_mae(spark, data_dir):
     return E.daily_mae(fit_ols(spark, data_dir))
 
 
+def compare_linear_models(spark, data_dir):
+    """Mean errors of the linear models over ten splits of the training table."""
+    return compare.compare_linear_models(stored_training_table(spark, data_dir), X.MODEL_COLUMNS)
+
+
 def backtest_daily(spark, data_dir):
     return E.backtest_daily(fit_ols(spark, data_dir))
 
