@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.functions import timecols as T
+
 BACKTEST_ROWS = 600
 BACKTEST_DROP_FIRST_DAYS = 2
 BACKTEST_DROP_LAST_DAYS = 1
@@ -78,3 +80,30 @@ def backtest_daily(pred: DataFrame, keys: list[str] = ["location"]) -> DataFrame
         abs_err.alias("abs_error"),
         F.avg(abs_err).over(Window.partitionBy(*keys)).alias("mae"),
     )
+
+
+def weather_forecast_skill(forecasts: DataFrame, cells: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+    """Error of forecast temperature and rain against station readings, per lead time.
+
+    ``forecasts`` has a row per grid, run, valid time and cell, ``cells`` the cell and station
+    of each shop.  Only pairs where both values are present count; a lead time without any
+    pair has no row.
+    """
+    present = lambda c: F.when(~F.isnan(c), F.col(c))
+    lead = F.floor((F.unix_micros("times") - F.unix_micros("run")) / 3_600_000_000).cast("int")
+    errors = (
+        forecasts.where("times >= run")
+        .join(cells, ["grid_id", "ir", "ic"])
+        .join(hourly_weather, ["station_id", "times"])
+        .select(
+            lead.alias("lead_hours"),
+            (T.kelvin_to_celsius(present("temp_k")) - present("temp_vals")).alias("temp"),
+            (present("precip") - present("precip_vals")).alias("precip"),
+        )
+    )
+    measures = [
+        measure.alias(f"{kind}_{name}")
+        for kind in ("temp", "precip")
+        for name, measure in (("pairs", F.count(kind)), ("bias", F.avg(kind)), ("mae", F.avg(F.abs(kind))))
+    ]
+    return errors.groupBy("lead_hours").agg(*measures).where("temp_pairs + precip_pairs > 0")

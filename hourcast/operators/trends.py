@@ -92,3 +92,26 @@ def latest_with_fallback(requests: DataFrame, locations: DataFrame, exports: Dat
         F.when(F.col("fetch").isNotNull(), F.col("fetch.value")).otherwise(F.col("week.value")).alias("trend"),
         F.when(F.col("fetch").isNotNull(), "fetch").when(F.col("week").isNotNull(), "history").otherwise("none").alias("source"),
     )
+
+
+def trend_revision(exports: DataFrame) -> DataFrame:
+    """How much the interest of a week changes between fetches, per keyword.
+
+    Copies of a week within a fetch count once, with their largest value; a fetch without a
+    value is passed over.  Keywords without revisions keep a row with NULL means.
+    """
+    values = exports.groupBy("keyword", "date", "fetched_at").agg(F.max("interest").alias("interest"))
+    earlier = Window.partitionBy("keyword", "date").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("interest") - F.last("interest", ignorenulls=True).over(earlier)
+    per_week = values.select("keyword", "date", change.alias("change")).groupBy("keyword", "date").agg(
+        F.count("change").alias("n"), F.sum("change").alias("total"),
+        F.sum(F.abs("change")).alias("total_abs"), F.max(F.abs("change")).alias("max_abs"),
+    )
+    n = F.sum("n")
+    return per_week.groupBy("keyword").agg(
+        F.count_if(F.col("n") > 0).alias("weeks"),
+        n.alias("revisions"),
+        (F.sum("total") / F.nullif(n, F.lit(0))).alias("mean_change"),
+        (F.sum("total_abs") / F.nullif(n, F.lit(0))).alias("mean_abs_change"),
+        F.max("max_abs").alias("max_abs_change"),
+    )

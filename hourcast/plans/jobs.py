@@ -24,6 +24,7 @@ from hourcast.operators import weather as W
 from hourcast.session import materialize, run_dir, use_utc
 from hourcast.sources import tables as S
 from hourcast.sources.models_store import load_models, save_models
+from hourcast.streaming.trend_upsert import store_fetches
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -207,8 +208,13 @@ def rolling_features(spark, data_dir):
 
 
 def ingest_trend_exports(spark, data_dir):
-    """Write the merged weekly trend table and return it."""
-    return materialize(TR.merge_trend_fetches(_read(spark, data_dir, S.TREND_EXPORTS)), run_dir(spark, "trend"))
+    """Merge all landed fetches into a stored weekly trend table and return it."""
+    return store_fetches(spark, _read(spark, data_dir, S.TREND_EXPORTS), run_dir(spark, "trend"))
+
+
+def trend_revision(spark, data_dir):
+    """How much a week's interest changes from one fetch to the next, per keyword."""
+    return TR.trend_revision(_read(spark, data_dir, S.TREND_EXPORTS))
 
 
 def upsample_ffill(spark, data_dir):
@@ -242,6 +248,15 @@ def nearest_grid_point(spark, data_dir):
     return G.nearest_grid_point(_read(spark, data_dir, S.LOCATIONS), _read(spark, data_dir, S.FORECAST_GRID))
 
 
+def weather_forecast_skill(spark, data_dir):
+    """Error of every model run at each shop's cell against its station, per lead time."""
+    shops, grid = _read(spark, data_dir, S.LOCATIONS), _read(spark, data_dir, S.FORECAST_GRID)
+    cells = G.nearest_grid_point(shops, grid).select("location", "ir", "ic").join(
+        shops.select("location", "grid_id", "station_id"), "location"
+    )
+    return E.weather_forecast_skill(G.grid_lookup(grid), cells, W.hourly_mean(weather_readings(spark, data_dir)))
+
+
 def _point_forecast(spark, data_dir):
     return G.point_forecast(
         _read(spark, data_dir, S.FORECAST_REQUESTS),

@@ -3,9 +3,10 @@
 Both streams keep their exact-once logic in Spark state: receipts are deduplicated on
 their content columns across all batches (a repeated export row arriving months later
 is still recognised), and per-key aggregates are emitted in update mode and upserted
-into a versioned table.  A stopped query resumes from its checkpoint without loss or
-double counting.  Without a watermark the state keeps every distinct key; the RocksDB
-state store provider keeps that state on disk rather than in executor memory.
+into a stored table.  A stopped query resumes from its checkpoint without loss or
+double counting.  As files can be months late there is no watermark, and the state keeps
+every distinct key; the streams start with the RocksDB state store, which keeps it on disk
+rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -51,6 +52,13 @@ COUNT_SCHEMA = "location string, times timestamp, sales bigint"
 READING_SCHEMA = "station_id bigint, times timestamp, temp_vals double, precip_vals double"
 
 
+COUNT_KEYS = ["location", "times"]
+READING_KEYS = ["station_id", "times"]
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -78,10 +86,10 @@ def start_hourly_sales_stream(
 ) -> StreamingQuery:
     """Process every receipts file that has landed in ``source`` and stop.
 
-    Counts are upserted into the versioned table at ``table``; ``checkpoint`` holds the
+    Counts are upserted into the stored table at ``table``; ``checkpoint`` holds the
     stream's progress and state.
     """
-    empty = _empty(spark, COUNT_SCHEMA)
+    spark.conf.set(STATE_STORE, ROCKSDB)
     reader = spark.readStream.schema(RECEIPTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -89,7 +97,7 @@ def start_hourly_sales_stream(
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: store.upsert(df, bid, table, ["location", "times"], empty))
+        .foreachBatch(lambda df, bid: store.upsert(df, bid, table, COUNT_KEYS))
         .trigger(availableNow=True)
         .start()
     )
@@ -97,7 +105,7 @@ def start_hourly_sales_stream(
 
 def read_hourly_sales(spark: SparkSession, table: str) -> DataFrame:
     """The stored counts, dense from each shop's first to its last hour with a unit."""
-    counts = store.read_latest(spark, table, _empty(spark, COUNT_SCHEMA))
+    counts = store.read_table(spark, table, COUNT_KEYS, _empty(spark, COUNT_SCHEMA))
     return R.densify_hours(counts, ["location"], "sales", 0).select(
         "location", "times", F.col("sales").cast("bigint").alias("sales")
     )
@@ -112,7 +120,7 @@ def start_weather_stream(
 ) -> StreamingQuery:
     """Upsert one reading per station and time, newest fetch winning, from landed
     response files."""
-    empty = _empty(spark, READING_SCHEMA)
+    spark.conf.set(STATE_STORE, ROCKSDB)
     reader = spark.readStream.schema(WEATHER_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -120,12 +128,12 @@ def start_weather_stream(
         reading_updates(reader.parquet(source))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: store.upsert(df, bid, table, ["station_id", "times"], empty))
+        .foreachBatch(lambda df, bid: store.upsert(df, bid, table, READING_KEYS))
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_weather_observations(spark: SparkSession, table: str) -> DataFrame:
-    return store.read_latest(spark, table, _empty(spark, READING_SCHEMA))
+    return store.read_table(spark, table, READING_KEYS, _empty(spark, READING_SCHEMA))
 

@@ -1,11 +1,11 @@
-"""Versioned Parquet tables that streaming batches upsert by key.
-
-Each micro-batch writes a complete new version from the newest older version and the
-batch's changed keys, into a fresh folder ``v<batch id>-<attempt>``.  A version counts
-once its ``_SUCCESS`` marker exists; readers take the newest complete one.  A batch
-replayed after a failure writes another attempt of the same version from the same
-inputs, so the table is exactly-once together with the stream checkpoint, and nothing
-is ever overwritten.
+"""Stored tables that batches upsert by key, kept as a log of changes.
+
+Each batch writes its changed rows once, to a fresh folder ``c<number>-<attempt>``; readers
+take the newest change of every key.  So the cost of a batch grows with the batch, not with
+the table.  Every ``MERGE_EVERY`` batches the log up to there is merged into one folder
+``m<number>-<attempt>``, from which reading goes on.  A folder counts once its ``_SUCCESS``
+marker exists.  A batch repeated after a failure writes another attempt of the same number
+with the same rows, of which one is read.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -13,53 +13,67 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v"
-DONE_MARKER = "_SUCCESS"
+MERGE_EVERY = 32
 
+_CHANGES, _MERGED = "c", "m"
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
-
-def versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(version, folder) of complete versions under ``root``, oldest first."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
+def _complete(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:
+    """(kind, number, folder) of all complete folders under ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(root)):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        head = name.split("-", 1)[0]
-        if head.startswith(VERSION_PREFIX) and head[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), DONE_MARKER)):
-                out.append((int(head[1:]), f"{root}/{name}"))
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(path(root))]
+    return [
+        (name[0], int(name[1:].split("-")[0]), f"{root}/{name}")
+        for name in sorted(names)
+        if name[0] in (_CHANGES, _MERGED) and fs.exists(path(f"{root}/{name}/_SUCCESS"))
+    ]
+
+
+def _write(rows: DataFrame, root: str, kind: str, number: int) -> None:
+    rows.write.mode("errorifexists").parquet(f"{root}/{kind}{number:010d}-{uuid.uuid4().hex[:12]}")
+
+
+def last_number(spark: SparkSession, root: str) -> int:
+    """Number of the newest stored batch, -1 if there is none."""
+    return max((number for _, number, _ in _complete(spark, root)), default=-1)
 
 
-def new_version_path(root: str, version: int) -> str:
-    return f"{root}/{VERSION_PREFIX}{version:010d}-{uuid.uuid4().hex[:12]}"
+def _newest(spark: SparkSession, root: str, keys: list[str], before: int | None) -> DataFrame | None:
+    """The newest change of each key, among batches under ``before`` if given."""
+    found = [f for f in _complete(spark, root) if before is None or f[1] < before]
+    merged = max(((number, folder) for kind, number, folder in found if kind == _MERGED), default=(-1, None))
+    changes = {number: folder for kind, number, folder in found if kind == _CHANGES and number > merged[0]}
+    folders = [f for f in (merged[1], *changes.values()) if f]
+    if not folders:
+        return None
+    log = spark.read.parquet(*folders)
+    row = F.struct(*[c for c in log.columns if c not in keys])
+    return log.groupBy(*keys).agg(F.max_by(row, "_number").alias("row")).where("NOT row._gone").select(*keys, "row.*")
 
 
-def latest_before(spark: SparkSession, root: str, version: int | None = None) -> str | None:
-    vs = [path for v, path in versions(spark, root) if version is None or v < version]
-    return vs[-1] if vs else None
+def read_table(
+    spark: SparkSession, root: str, keys: list[str], empty: DataFrame | None = None, before: int | None = None
+) -> DataFrame | None:
+    """The stored table, or ``empty`` if nothing is stored.
 
+    With ``before``, the table as it was before the batch of that number.
+    """
+    newest = _newest(spark, root, keys, before)
+    return empty if newest is None else newest.drop("_gone", "_number")
 
-def read_latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
-    """The newest complete version, or ``empty`` (a DataFrame with the schema)."""
-    path = latest_before(spark, root)
-    return spark.read.parquet(path) if path else empty
 
+def upsert(changed: DataFrame, number: int, root: str, keys: list[str]) -> None:
+    """Store the rows of batch ``number``, one per key; they replace stored rows of their keys.
 
-def upsert(batch: DataFrame, batch_id: int, root: str, keys: list[str], empty: DataFrame) -> None:
-    """Write version ``batch_id``: rows of the previous version whose key is not in
-    ``batch``, plus all rows of ``batch``."""
-    spark = batch.sparkSession
-    prev = latest_before(spark, root, batch_id)
-    base = spark.read.parquet(prev) if prev else empty
-    cols = empty.columns
-    merged = base.select(*cols).join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*cols))
-    merged.write.mode("errorifexists").parquet(new_version_path(root, batch_id))
+    Rows whose optional column ``_gone`` is true delete their key instead.
+    """
+    spark = changed.sparkSession
+    gone = F.col("_gone") if "_gone" in changed.columns else F.lit(False)
+    _write(changed.withColumns({"_gone": gone, "_number": F.lit(number).cast("long")}), root, _CHANGES, number)
+    if (number + 1) % MERGE_EVERY == 0:
+        _write(_newest(spark, root, keys, number + 1), root, _MERGED, number)
