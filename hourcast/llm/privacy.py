@@ -1,13 +1,13 @@
 """Personal data in texts, and the terms that would give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Removing them is not
-enough when a word nearby names the same person: such a word tells which address stood
+enough when a word of the text names the same person: such a word tells which address stood
 there.  How much a term reveals is estimated from the corpus.  With ``p`` as shares of
-documents, the pointwise mutual information of entity ``e`` and term ``t``,
+different texts, the pointwise mutual information of entity ``e`` and term ``t``,
 ``log(p(e, t) / (p(e) p(t)))``, is compared with the information ``-log p(e)`` of the
 entity itself: the ratio is 1 for a term that never occurs without the entity and about 0
 for an unrelated one.  Terms above a first threshold are replaced by a general word, those
-above a second one are removed.
+above a second one are removed, in every text that has them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,12 @@ from hourcast.session import materialize, run_dir
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: A term counts as evidence after so many different surroundings of the same entity.
-MIN_CONTEXTS = 3
+#: A term counts as evidence after so many different texts with the same entity.
+MIN_TEXTS = 3
 #: Share of the entity's information from which a term is generalised, and removed.
 GENERALISE_FROM, REMOVE_FROM = 0.75, 0.9
-#: Words on either side of an entity that may reveal it.
-NEAR_WORDS = 8
+#: Places of terms handed on at once.
+PLACES_AT_ONCE = 50_000
 
 #: A match can only begin where a run of local-part characters or digits begins, or where the
 #: last match ended, so the look-behinds change no match and keep long runs linear.
@@ -86,31 +87,26 @@ def personal_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def terms_near(text: str, spans: list[tuple[int, int, str]], near: int = NEAR_WORDS) -> list[dict]:
-    """For each span its value and the terms within ``near`` words, with their places."""
-    hidden, done = [], 0
+def without_personal(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with personal data turned into zeros, so that all other words keep their places."""
+    parts, done = [], 0
     for start, end, _ in spans:
         if end > done:
-            hidden += [text[done : max(done, start)], "0" * (end - max(done, start))]
+            parts += [text[done : max(done, start)], "0" * (end - max(done, start))]
             done = end
-    rest = "".join(hidden) + text[done:]
-    out, reach = [], 32 * near
-    for start, end, _ in spans:
-        before = list(_TERM.finditer(rest, max(0, start - reach), start))[-near:]
-        after = [m for m, _ in zip(_TERM.finditer(rest, end, end + reach), range(near))]
-        terms = [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in (*before, *after)]
-        out.append({"entity": text[start:end], "terms": terms})
-    return out
+    return "".join(parts) + text[done:]
+
 
+def terms_of(text: str, spans: list[tuple[int, int, str]]) -> list[str]:
+    """The different terms of a text, outside its personal data."""
+    return sorted({t.lower() for t in _TERM.findall(without_personal(text, spans))})
 
-_FOUND = (
-    "spans array<struct<start:int,end:int,kind:string>>, "
-    "near array<struct<entity:string,terms:array<struct<term:string,start:int,end:int>>>>"
-)
+
+_FOUND = "spans array<struct<start:int,end:int,kind:string>>, entities array<string>, terms array<string>"
 
 
 def find_personal(text: Column) -> Column:
-    """A struct with the base spans of a text and the terms around each."""
+    """A struct with the base spans of a text, its ``entities`` and, if it has any, its ``terms``."""
 
     @F.pandas_udf(_FOUND)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -118,66 +114,89 @@ def find_personal(text: Column) -> Column:
             spans = [personal_spans(t) for t in texts]
             yield pd.DataFrame({
                 "spans": [[{"start": a, "end": b, "kind": k} for a, b, k in s] for s in spans],
-                "near": [terms_near(t, s) for t, s in zip(texts, spans)],
+                "entities": [sorted({t[a:b] for a, b, _ in s}) for t, s in zip(texts, spans)],
+                "terms": [terms_of(t, s) if s else [] for t, s in zip(texts, spans)],
             })
 
     return found(whole(text))
 
 
+def _term_counts(documents: DataFrame, found: DataFrame, folder: str) -> DataFrame:
+    """``term`` and ``n_term``, the number of different texts that have it."""
+
+    @F.pandas_udf("array<string>")
+    def terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([terms_of(t, personal_spans(t)) for t in texts], dtype=object)
+
+    # Each of n copies counts as one n-th, so that no text has to be shuffled.
+    copies = found.groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = materialize(copies, f"{folder}/copies")
+    texts = documents.select(content_key(F.col("text")).alias("content"), whole(F.col("text")).alias("text")).join(copies, "content", "left")
+    each = texts.select(F.explode(terms("text")).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    return each.groupBy("term").agg(F.round(F.sum("part")).alias("n_term"))
+
+
 def revealing_terms(documents: DataFrame, found: DataFrame, folder: str, least: float) -> DataFrame:
     """``entity``, ``term`` and ``reveals``, the share of the entity's information that the term gives, from ``least``.
 
-    ``found`` has ``near`` for every document.  Copies of a passage are one piece of evidence.
+    ``found`` has ``entities`` and ``terms`` for every document.  Copies of a text are one piece of evidence.
     """
-    places = found.select(F.explode("near").alias("n")).select(F.sha2("n.entity", 256).alias("entity"), F.array_distinct("n.terms.term").alias("terms"))
-    contexts = places.groupBy("entity", "terms").agg(F.count("*").alias("n"))
-    pairs = (
-        contexts.select("entity", "n", F.explode("terms").alias("term"))
-        .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
-    )
-    with_entity = contexts.groupBy("entity").agg(F.sum("n").alias("n_entity"))
-    n = F.lit(float(max(2, found.count())))
+    speaking = found.where(F.size("entities") > 0).groupBy("content").agg(F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    speaking = materialize(speaking, f"{folder}/speaking")
+    if not speaking.take(1):
+        return documents.sparkSession.createDataFrame([], "entity string, term string, reveals double")
+    n = F.lit(float(max(2, found.select("content").distinct().count())))
+    entities = speaking.select("content", F.explode("entities").alias("entity")).select("content", F.sha2("entity", 256).alias("entity"))
+    entities = entities.join(entities.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity")
     information = F.greatest(-F.log(F.least(F.col("n_entity") / n, F.lit(0.5))), F.lit(1e-9))
 
-    def reveals(n_term: str):
-        given = F.least(F.lit(1.0), F.col("both") / F.greatest(n_term, F.lit(1)))
-        return F.greatest(F.lit(0.0), 1 + F.log(given) / information)
+    def reveals(both: Column) -> Column:
+        return F.greatest(F.lit(0.0), 1 + F.log(F.least(F.lit(1.0), both / F.col("n_term"))) / information)
+
+    # Term and entity share at most all texts of the entity.  That alone rules out common words,
+    # before any pair is made.
+    terms = speaking.select("content", F.explode("terms").alias("term")).join(_term_counts(documents, found, folder), "term")
+    likely = terms.join(entities, (terms["content"] == entities["content"]) & (reveals(F.col("n_entity")) >= least))
+    pairs = likely.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_TEXTS)
+    return pairs.select("entity", "term", reveals(F.col("both")).alias("reveals")).where(F.col("reveals") >= least)
+
 
-    # A term is in at least as many documents as have it near an entity.  That alone rules out
-    # common words, before any text is counted.
-    near = F.array_distinct(F.flatten("near.terms")["term"])
-    at_least = found.select(F.explode(near).alias("term")).groupBy("term").agg(F.count("*").alias("n_near"))
-    likely = pairs.join(with_entity, "entity").join(at_least, "term").where(reveals("n_near") >= least)
-    likely = materialize(likely, f"{folder}/pairs")
-    if not likely.take(1):
-        return likely.select("entity", "term", F.lit(0.0).alias("reveals"))
-    in_text = F.array_distinct(F.split(F.lower(spaced(F.col("text"))), r"[^\p{L}]+"))
-    with_term = documents.select(F.explode(in_text).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    exact = likely.join(with_term, "term", "left").withColumn("n_term", F.greatest("n_term", "n_near"))
-    return exact.select("entity", "term", reveals("n_term").alias("reveals")).where(F.col("reveals") >= least)
+def _term_places(documents: DataFrame) -> DataFrame:
+    """``content``, ``term``, ``start`` and ``end`` of every term in every text."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, text in zip(batch.column(0), batch.column(1)):
+                text = text.as_py()
+                found = list(_TERM.finditer(without_personal(text, personal_spans(text))))
+                for i in range(0, len(found), PLACES_AT_ONCE):
+                    some = found[i : i + PLACES_AT_ONCE]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([content.as_py()] * len(some), pa.string()), pa.array([m[0].lower() for m in some], pa.string()),
+                        pa.array([m.start() for m in some], pa.int32()), pa.array([m.end() for m in some], pa.int32()),
+                    ], names=["content", "term", "start", "end"])
+
+    texts = documents.select(content_key(F.col("text")).alias("content"), whole(F.col("text")).alias("text"))
+    return texts.mapInArrow(places, "content string, term string, start int, end int")
 
 
 def find_disclosures(documents: DataFrame, generalise_from: float = GENERALISE_FROM) -> DataFrame:
     """``doc_id``, ``content``, base ``spans`` and ``terms`` for each row of ``documents``.
 
-    ``terms`` holds ``start``, ``end`` and ``reveals`` of revealing terms; NULL if none.
-    ``content`` is a key that equal texts share.  NULL texts count as empty and have no spans.
+    ``terms`` holds ``start``, ``end`` and ``reveals`` of revealing terms, wherever they occur,
+    also in texts without personal data; NULL if none.  ``content`` is a key that equal texts
+    share.  NULL texts count as empty and have no spans.
     """
     spark = documents.sparkSession
     for_python_workers(spark)
     folder = run_dir(spark, "disclosures")
     found = documents.select("doc_id", content_key(F.col("text")).alias("content"), find_personal(F.col("text")).alias("f"))
-    found = materialize(found.select("doc_id", "content", "f.spans", "f.near"), f"{folder}/found")
-    telling = revealing_terms(documents, found, folder, generalise_from)
-    places = (
-        found.where(F.size("near") > 0).select("content", F.explode("near").alias("n"))
-        .select("content", F.sha2("n.entity", 256).alias("entity"), F.explode("n.terms").alias("t"))
-        .select("content", "entity", F.col("t.term").alias("term"), F.col("t.start").alias("start"), F.col("t.end").alias("end"))
-        .distinct()
-    )
+    found = materialize(found.select("doc_id", "content", "f.*"), f"{folder}/found")
+    telling = revealing_terms(documents, found, folder, generalise_from).groupBy("term").agg(F.max("reveals").alias("reveals"))
+    telling = materialize(telling, f"{folder}/telling")
     terms = (
-        places.join(telling, ["entity", "term"])
+        _term_places(documents).join(telling, "term")
         .groupBy("content", "start", "end").agg(F.max("reveals").alias("reveals"))
         .groupBy("content").agg(F.sort_array(F.collect_list(F.struct("start", "end", "reveals"))).alias("terms"))
     )

@@ -158,6 +158,16 @@ def test_revealing_terms_are_hidden(spark):
     assert privacy.sanitise(no_documents(spark)).count() == 0
 
 
+def test_revealing_terms_are_hidden_wherever_they_occur(spark):
+    gap = " ".join(["things about a note"] * 10)
+    notes = [(100 + i, f"note {i} from zan@example.com {gap} Zanzibarsson {gap}") for i in range(5)]
+    plain = [(200 + i, f"things about a note from someone, number {i}") for i in range(200)]
+    docs = odd_documents(spark, [*notes, *plain, (500, f"{gap} zanzibarsson again, ZANZIBARSSON")])
+    cleaned = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert not any("zanzibarsson" in (text or "").lower() for text in cleaned.values())
+    assert cleaned[500].startswith(gap) and all(cleaned[i] == text for i, text in plain)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     random.seed(5)
     words = [f"w{i}" for i in range(500)]
