@@ -6,14 +6,17 @@ there.  How much a term reveals is estimated from the corpus.  With ``p`` as sha
 different texts, the pointwise mutual information of entity ``e`` and term ``t``,
 ``log(p(e, t) / (p(e) p(t)))``, is compared with the information ``-log p(e)`` of the
 entity itself: the ratio is 1 for a term that never occurs without the entity and about 0
-for an unrelated one.  Terms above a first threshold are replaced by a general word, those
+for an unrelated one.  ``p(e, t)`` is smoothed by a discount, so that entities and terms seen
+only once take part with a somewhat lower ratio.  Terms above a first threshold are replaced by a general word, those
 above a second one are removed, in every text that has them.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -25,12 +28,16 @@ from hourcast.session import materialize, run_dir
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: A term counts as evidence after so many different texts with the same entity.
-MIN_TEXTS = 3
+#: Taken off the number of texts that term and entity share: a single meeting may be chance.
+DISCOUNT = 0.5
 #: Share of the entity's information from which a term is generalised, and removed.
 GENERALISE_FROM, REMOVE_FROM = 0.75, 0.9
 #: Places of terms handed on at once.
 PLACES_AT_ONCE = 50_000
+#: Bits that tell which terms can't be revealing, and how many of them a row holds.
+SIEVE_BITS, ROW_BITS = 1 << 25, 1 << 15
+#: Words whose bit a task keeps at hand.
+CACHED_WORDS = 200_000
 
 #: A match can only begin where a run of local-part characters or digits begins, or where the
 #: last match ended, so the look-behinds change no match and keep long runs linear.
@@ -152,24 +159,42 @@ def revealing_terms(documents: DataFrame, found: DataFrame, folder: str, least:
     information = F.greatest(-F.log(F.least(F.col("n_entity") / n, F.lit(0.5))), F.lit(1e-9))
 
     def reveals(both: Column) -> Column:
-        return F.greatest(F.lit(0.0), 1 + F.log(F.least(F.lit(1.0), both / F.col("n_term"))) / information)
+        return F.greatest(F.lit(0.0), 1 + F.log(F.least(F.lit(1.0), (both - DISCOUNT) / F.col("n_term"))) / information)
 
     # Term and entity share at most all texts of the entity.  That alone rules out common words,
     # before any pair is made.
     terms = speaking.select("content", F.explode("terms").alias("term")).join(_term_counts(documents, found, folder), "term")
     likely = terms.join(entities, (terms["content"] == entities["content"]) & (reveals(F.col("n_entity")) >= least))
-    pairs = likely.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_TEXTS)
+    pairs = likely.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both"))
     return pairs.select("entity", "term", reveals(F.col("both")).alias("reveals")).where(F.col("reveals") >= least)
 
 
-def _term_places(documents: DataFrame) -> DataFrame:
-    """``content``, ``term``, ``start`` and ``end`` of every term in every text."""
+def _sieve(terms: DataFrame) -> bytes:
+    """A bit for each hash value, set if one of the terms has it."""
+    bit = F.crc32("term") % SIEVE_BITS
+    rows = terms.groupBy(F.floor(bit / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(bit % ROW_BITS).alias("bits")).collect()
+    sieve = bytearray(SIEVE_BITS // 8)
+    for r in rows:
+        sieve[r.row * ROW_BITS // 8 : (r.row + 1) * ROW_BITS // 8] = r.bits
+    return bytes(sieve)
+
+
+def _term_places(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """``content``, ``term``, ``start`` and ``end`` wherever one of ``terms`` occurs; a few others slip through."""
+    shared = documents.sparkSession.sparkContext.broadcast(_sieve(terms))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve = shared.value
+
+        @lru_cache(maxsize=CACHED_WORDS)
+        def may_reveal(word: str) -> int:
+            bit = zlib.crc32(word.lower().encode()) % SIEVE_BITS
+            return sieve[bit >> 3] >> (bit & 7) & 1
+
         for batch in batches:
             for content, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py()
-                found = list(_TERM.finditer(without_personal(text, personal_spans(text))))
+                found = [m for m in _TERM.finditer(without_personal(text, personal_spans(text))) if may_reveal(m[0])]
                 for i in range(0, len(found), PLACES_AT_ONCE):
                     some = found[i : i + PLACES_AT_ONCE]
                     yield pa.RecordBatch.from_arrays([
@@ -196,7 +221,7 @@ def find_disclosures(documents: DataFrame, generalise_from: float = GENERALISE_F
     telling = revealing_terms(documents, found, folder, generalise_from).groupBy("term").agg(F.max("reveals").alias("reveals"))
     telling = materialize(telling, f"{folder}/telling")
     terms = (
-        _term_places(documents).join(telling, "term")
+        _term_places(documents, telling).join(telling, "term")
         .groupBy("content", "start", "end").agg(F.max("reveals").alias("reveals"))
         .groupBy("content").agg(F.sort_array(F.collect_list(F.struct("start", "end", "reveals"))).alias("terms"))
     )

@@ -168,6 +168,14 @@ def test_revealing_terms_are_hidden_wherever_they_occur(spark):
     assert cleaned[500].startswith(gap) and all(cleaned[i] == text for i, text in plain)
 
 
+def test_terms_of_an_entity_seen_once_are_hidden(spark):
+    plain = [(1000 + i, f"things about a note from someone, number {i}") for i in range(600)]
+    docs = odd_documents(spark, [*plain, (500, "a note from zan@example.com about Zanzibarsson"), (501, "someone about +1 (555) 010-0199, Quillfeather"), (502, "Quillfeather, number 7")])
+    cleaned = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert cleaned[500].startswith("a note from <EMAIL> about ") and "Zanz" not in cleaned[500]
+    assert "Quill" not in cleaned[501] + cleaned[502] and all(cleaned[i] == text for i, text in plain)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     random.seed(5)
     words = [f"w{i}" for i in range(500)]
