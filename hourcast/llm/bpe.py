@@ -72,7 +72,7 @@ class _Codes(dict):
         return code
 
 
-def _block(number: int, doc_ids: list, codes: list[np.ndarray], words: dict, parts: int) -> dict:
+def _block(number: int, doc_ids: list, places: list, codes: list[np.ndarray], words: dict, parts: int) -> dict:
     """One block: documents, their words as codes (frequent ones first) and the words by part."""
     seen = np.concatenate(codes) if codes else np.zeros(0, dtype=np.uint32)
     order = np.argsort(-np.bincount(seen, minlength=len(words)), kind="stable")
@@ -84,46 +84,48 @@ def _block(number: int, doc_ids: list, codes: list[np.ndarray], words: dict, par
     for word, part in zip(in_order, owner):
         lists[part].append(word.encode("utf-8", "surrogatepass"))
     return {
-        "block": number, "doc_ids": doc_ids, "n_words": [len(c) for c in codes], "codes": _pack(rank[seen]), "owner": _pack(owner),
+        "block": number, "doc_ids": doc_ids, "places": places, "n_words": [len(c) for c in codes], "codes": _pack(rank[seen]), "owner": _pack(owner),
         # 0xFF is not part of any UTF-8 text.
         "lists": [zstandard.compress(b"\xff".join(x), 3) if x else None for x in lists],
     }
 
 
 _BLOCK = pa.schema([
-    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int32())),
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("places", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int32())),
     ("codes", pa.binary()), ("owner", pa.binary()), ("lists", pa.list_(pa.binary())),
 ])
 
 
-def _word_blocks(documents: DataFrame, parts: int, block_chars: int) -> DataFrame:
+def _word_blocks(documents: DataFrame, place: Column, parts: int, block_chars: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        doc_ids, codes, words, chars = [], [], _Codes(), 0
+        doc_ids, places, codes, words, chars = [], [], [], _Codes(), 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 text = text.as_py()
                 first, *rest = pieces(text)
                 # Later words start with a visible character and stand for themselves after a
                 # space; a line break in front marks a text's first word, which has none.
                 codes.append(np.fromiter(map(words.__getitem__, ["\n" + first, *rest]), dtype=np.uint32))
                 doc_ids.append(doc_id)
+                places.append(at)
                 chars += len(text)
                 if chars >= block_chars:
-                    yield pa.RecordBatch.from_pylist([_block(number, doc_ids, codes, words, parts)], schema=_BLOCK)
-                    number, doc_ids, codes, words, chars = number + 1, [], [], _Codes(), 0
+                    yield pa.RecordBatch.from_pylist([_block(number, doc_ids, places, codes, words, parts)], schema=_BLOCK)
+                    number, doc_ids, places, codes, words, chars = number + 1, [], [], [], _Codes(), 0
         if doc_ids:
-            yield pa.RecordBatch.from_pylist([_block(number, doc_ids, codes, words, parts)], schema=_BLOCK)
+            yield pa.RecordBatch.from_pylist([_block(number, doc_ids, places, codes, words, parts)], schema=_BLOCK)
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole(F.col("text")).alias("text"))
-    return texts.mapInArrow(cut, "block long, doc_ids array<long>, n_words array<int>, codes binary, owner binary, lists array<binary>")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole(F.col("text")).alias("text"), place.cast("long").alias("place"))
+    return texts.mapInArrow(cut, "block long, doc_ids array<long>, places array<long>, n_words array<int>, codes binary, owner binary, lists array<binary>")
 
 
-def encode(documents: DataFrame, ranks_path: str, pattern: str = PATTERN, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode(documents: DataFrame, ranks_path: str, pattern: str = PATTERN, block_chars: int = BLOCK_CHARS, place: Column | None = None) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole ``text``, for each row of ``documents``.
 
     Ids are those of the rank file with the given split pattern, without special tokens.  NULL
     and empty texts have no ids.  Repeated rows and NULL ``doc_id`` are kept as they are.
+    Rows come out in any order; a whole number given as ``place`` is returned in a column of that name.
     """
     spark = documents.sparkSession
     for_python_workers(spark)
@@ -133,7 +135,7 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = PATTERN, block_
 
     # A table in buckets of the block number: the join below leaves it where it is.
     name = f"word_blocks_{uuid.uuid4().hex}"
-    blocks = _word_blocks(documents, parts, block_chars)
+    blocks = _word_blocks(documents, F.lit(None) if place is None else place, parts, block_chars)
     blocks.write.bucketBy(tasks, "block").option("path", f"{run_dir(spark, 'word_blocks')}/blocks").format("parquet").saveAsTable(name)
     blocks = spark.table(name)
 
@@ -161,8 +163,9 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = PATTERN, block_
             for i in range(batch.num_rows):
                 yield from _documents({n: batch.column(n)[i].as_py() for n in batch.schema.names})
 
-    joined = blocks.select("block", "doc_ids", "n_words", "codes", "owner").join(by_block.hint("shuffle_hash"), "block")
-    return joined.mapInArrow(reassemble, "doc_id long, ids array<int>")
+    joined = blocks.select("block", "doc_ids", "places", "n_words", "codes", "owner").join(by_block.hint("shuffle_hash"), "block")
+    documents_out = joined.mapInArrow(reassemble, "doc_id long, ids array<int>, place long")
+    return documents_out.drop("place") if place is None else documents_out
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -190,8 +193,8 @@ def _documents(block: dict) -> Iterator[pa.RecordBatch]:
         total = np.concatenate([[0], np.cumsum(sizes[used])])
         cuts = total[np.concatenate([[0], ends[first:last] - word])]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(block["doc_ids"][first:last], pa.int64()), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))],
-            names=["doc_id", "ids"],
+            [pa.array(block["doc_ids"][first:last], pa.int64()), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32())), pa.array(block["places"][first:last], pa.int64())],
+            names=["doc_id", "ids", "place"],
         )
         first, word = last, int(ends[last - 1])
 

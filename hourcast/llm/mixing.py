@@ -135,3 +135,16 @@ def in_mix_order(documents: DataFrame, weights: dict[str, int] | None = None, bl
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = mixed.repartitionById(n, F.floor(F.col("slot") * n / (last + 1)).cast("int"))
     return ordered.sortWithinPartitions("slot", "place").select("doc.*")
+
+
+def with_places(stored: DataFrame) -> DataFrame:
+    """``row``, the input row, and its ``place`` from 0 in the order in which a Parquet table was stored.
+
+    Spark reads the files of a table in any order; their names and row numbers keep the order.
+    """
+    rows = stored.select(F.struct(*[F.col(f"`{c}`") for c in stored.columns]).alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("n"))
+    # One row a file.  A number of more than five digits makes a name longer, so sort by the number.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.count("*").alias("size")).select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    return rows.join(F.broadcast(files), "file").select("row", (F.col("before") + F.col("n")).alias("place"))

@@ -81,6 +81,15 @@ def test_mix_holds_every_document_at_its_target(spark):
     assert mixing.in_mix_order(no_documents(spark)).count() == 0
 
 
+def test_token_ids_keep_the_order_of_the_mix(spark, tmp_path):
+    texts = [(1000 + i, f"text number {i}") for i in range(300)]
+    mixed = mixing.in_mix_order(odd_documents(spark, texts), block_chars=1_000)
+    expected = [r.doc_id for r in mixed.collect()]
+    mixed.write.parquet(f"{tmp_path}/mix")
+    encoded = corpus_pipeline.encode_text(spark, spark.read.parquet(f"{tmp_path}/mix"), "").select("place", "doc_id").collect()
+    assert [tuple(r) for r in sorted(encoded, key=lambda r: r.place)] == list(enumerate(expected))
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
