@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import bpe, language, mixing, privacy, quality, simhash, token_counts, toxicity, vector_search
+from hourcast.llm import (
+    alignment, bpe, language, mixing, packing, privacy, quality, simhash, token_counts, toxicity, vector_search,
+)
+from hourcast.session import materialize, run_dir
 from hourcast.sources.tables import read_table
 
 
@@ -92,3 +95,24 @@ def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), spark, ranks), 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in every document, and how usual its links are."""
+    folder = _tokenizers()
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    # The links are read twice, so the documents' alignments are stored; of their text only a digest.
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = materialize(aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")), run_dir(spark, "aligned_tokens"))
+    weighed = stored.withColumn("weight", alignment.weigh_links(F.col("links"), alignment.count_links(stored)))
+    n_links = F.size("links").cast("long")
+    return weighed.select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "weight.n_best", "weight.count_sum", "groups_sha256"
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2,048 tokens, similar ones together."""
+    packed = packing.pack(read_table(spark, data_dir, "documents"), f"{_tokenizers()}/byte_bpe_50k.json")
+    length = (F.octet_length("ids") / 4).cast("long")
+    return packed.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
