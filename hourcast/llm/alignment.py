@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,26 @@ def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
+#: Marks the ids of the second tokenizer where both lie in one array.
+OTHER = np.uint32(1 << 31)
+
+
+def _shared(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in two rising lists of numbers (of which there are some) where both hold the same one."""
+    at = np.minimum(np.searchsorted(other, one), len(other) - 1)
+    same = other[at] == one
+    return np.flatnonzero(same), at[same]
+
+
+def _by_turns(a: np.ndarray, b: np.ndarray, starts_a: np.ndarray, starts_b: np.ndarray) -> np.ndarray:
+    """The first part of ``a``, the first part of ``b``, the second part of ``a`` and so on."""
+    ends_a, ends_b = np.append(starts_a[1:], len(a)), np.append(starts_b[1:], len(b))
+    out = np.empty(len(a) + len(b), a.dtype)
+    out[np.arange(len(a)) + np.repeat(starts_b, ends_a - starts_a)] = a
+    out[np.arange(len(b)) + np.repeat(ends_a, ends_b - starts_b)] = b
+    return out
+
+
 class Aligner(dict):
     """Alignments of windows by their ids, each worked out when it is first met.
 
@@ -58,7 +79,10 @@ class Aligner(dict):
     def __init__(self, one: dict[int, bytes], other: dict[int, bytes]):
         super().__init__()
         self._sizes = [self._table(t, len) for t in (one, other)]
-        self._spaced = [self._table(t, lambda x: x[:1] == b" ") for t in (one, other)]
+        self._spaced = [self._table(t, lambda x: x[:1] == b" ") > 0 for t in (one, other)]
+        # An id as text after a comma, at the start of a group, between A and B, at the start of a window.
+        self._ids = max(map(len, self._sizes))
+        self._names = [f"{mark}{i}" for mark in ",;|\n" for i in range(self._ids)]
 
     @staticmethod
     def _table(tokens: dict[int, bytes], value) -> np.ndarray:
@@ -66,31 +90,42 @@ class Aligner(dict):
         table[list(tokens)] = [value(t) for t in tokens.values()]
         return table
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        a, b = (np.frombuffer(ids, "<u4") for ids in window)
-        ends = [np.cumsum(size[ids]) for size, ids in zip(self._sizes, (a, b))]
-        _, last_a, last_b = np.intersect1d(*ends, return_indices=True)
-        groups, a_list, b_list, i, j = [], a.tolist(), b.tolist(), 0, 0
-        for k, m in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            groups.append(f"{','.join(map(str, a_list[i:k]))}|{','.join(map(str, b_list[j:m]))}")
-            i, j = k, m
-        found = ";".join(groups), (a[last_a].astype("<i8") << 32 | b[last_b]).tobytes()
-        if len(window[0]) + len(window[1]) <= KNOWN_BYTES:
-            if len(self) >= KNOWN_WINDOWS:
-                self.clear()
-            self[window] = found
-        return found
+    def _learn(self, windows: list[bytes]) -> None:
+        """Align these windows, all in one go: laid end to end, both tokenizers still spell the same."""
+        ids = np.frombuffer(b"".join(windows), "<u4")
+        a, b = ids[ids < OTHER].astype(np.int64), ids[ids >= OTHER].astype(np.int64) - int(OTHER)
+        last_a, last_b = _shared(np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b]))
+        links = (a[last_a] << 32 | b[last_b]).tobytes()
+        first_a, first_b = (np.append(0, last[:-1] + 1) for last in (last_a, last_b))
+        # The last id of a window belongs to B; those of A before it tell where the next one starts.
+        ends = np.cumsum(ids < OTHER)[np.cumsum([len(w) // 4 for w in windows]) - 1]
+        a[first_a] += self._ids
+        a[np.append(0, ends[:-1])] += 2 * self._ids
+        b[first_b] += 2 * self._ids
+        text = "".join(map(self._names.__getitem__, _by_turns(a, b, first_a, first_b).tolist()))
+        cuts = [0, *(8 * np.searchsorted(last_a, ends)).tolist()]
+        self.update(zip(windows, zip(text[1:].split("\n"), (links[i:k] for i, k in pairwise(cuts)))))
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
-        """Groups and links of two id lists that stand for the same bytes, of which there are some."""
-        ids, cuts = (a, b), []
-        starts = [np.cumsum(size[x]) - size[x] for size, x in zip(self._sizes, ids)]
-        marked = [s[spaced[x] > 0] for s, spaced, x in zip(starts, self._spaced, ids)]
-        anchors = np.union1d(0, np.intersect1d(*marked, assume_unique=True))
-        for s, x in zip(starts, ids):
-            cuts.append([*(np.searchsorted(s, anchors) * 4).tolist(), 4 * len(x)])
-        windows = [[data[i:k] for i, k in zip(c, c[1:])] for data, c in zip((a.tobytes(), b.tobytes()), cuts)]
-        groups, links = zip(*map(self.__getitem__, zip(*windows)))
+        """Groups and links of two lists of ids that stand for the same bytes, a space first."""
+        spaced, starts = [], []
+        for ids, sizes, marked in zip((a, b), self._sizes, self._spaced):
+            size = sizes[ids]
+            spaced.append(np.flatnonzero(marked[ids]))
+            starts.append((np.cumsum(size) - size)[spaced[-1]])
+        cuts = [at[same] for at, same in zip(spaced, _shared(*starts))]
+        ids = _by_turns(a, b | OTHER, *cuts).tobytes()
+        windows = [ids[i:k] for i, k in pairwise([*(4 * (cuts[0] + cuts[1])).tolist(), len(ids)])]
+        new = {w for w in windows if w not in self}
+        if len(self) + len(new) > KNOWN_WINDOWS:
+            self.clear()
+            new = set(windows)
+        if new:
+            self._learn(list(new))
+        groups, links = zip(*map(self.__getitem__, windows))
+        for window in new:
+            if len(window) > KNOWN_BYTES:
+                del self[window]
         return ";".join(groups), b"".join(links)
 
 
@@ -123,7 +158,7 @@ def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str) ->
                 found, b = (doc_id, 0, 0, "", b""), b_model.encode(text) if text else []
                 # A spells every text; B may have changed it.
                 if b and b"".join(map(b_bytes, b)) == b" " + text.encode():
-                    a = a_model.ordinary(" " + text)
+                    a = np.array(a_model.ordinary(" " + text), "<u4")
                     found = (doc_id, len(a), len(b), *aligner.align(a, np.array(b, "<u4")))
                 rows.append(found)
                 held += len(found[3]) + len(found[4])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -38,12 +37,12 @@ class ByteLevel:
         #: Bytes of each id.
         self.tokens = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in added.items()}
 
-    def ordinary(self, text: str) -> np.ndarray:
-        return np.array(self._bpe.encode_ordinary(text), dtype=np.uint32)
+    def ordinary(self, text: str) -> list[int]:
+        return self._bpe.encode_ordinary(text)
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         if any(s in text for s in self._special):
-            return np.array(self._exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            return self._exact.encode(text, add_special_tokens=False).ids
         return self.ordinary(text)
 
 

@@ -158,7 +158,7 @@ def pack(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE, end_id
         def encoded() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    yield doc_id, np.append(tokenizer.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+                    yield doc_id, np.array([*tokenizer.encode(text.as_py()), end_id], dtype="<u4")
 
         rows, held = [], 0
         for doc_id, start, ids, total, sequence, offset in in_sequences(encoded(), size, TaskContext.get().partitionId() << 40):

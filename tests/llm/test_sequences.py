@@ -36,9 +36,9 @@ def test_byte_level_ids_are_those_of_the_library(definition):
     rng = random.Random(3)
     for _ in range(500):
         text = "".join(rng.choices(parts, k=rng.randrange(12)))
-        assert own.encode(text).tolist() == exact.encode(text, add_special_tokens=False).ids
-        assert own.ordinary(text).tolist() == plain.encode(text, add_special_tokens=False).ids
-        assert b"".join(own.tokens[i] for i in own.ordinary(text).tolist()) == text.encode()
+        assert own.encode(text) == exact.encode(text, add_special_tokens=False).ids
+        assert own.ordinary(text) == plain.encode(text, add_special_tokens=False).ids
+        assert b"".join(own.tokens[i] for i in own.ordinary(text)) == text.encode()
 
 
 def plain_alignment(text, a_model, a_bytes, b_model):
