@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import timecols as T
 from hourcast.operators.calendars import indicator_columns, open_flags_local, promo_flags
-from hourcast.operators.features import FEATURE_COLUMNS, WARM_UP_ROWS, weather_lag_columns
+from hourcast.operators.features import FEATURE_COLUMNS, WARM_UP_ROWS, WEATHER_FEATURES, weather_lag_columns
+
+#: Features behind each factor of a forecast; the calendar indicators are the rest.
+FACTORS = {
+    "weather": ["temp_vals", "precip_vals", *WEATHER_FEATURES],
+    "trend": ["trend"],
+    "construction": ["const"],
+    "promotion": ["si_promo", "pr_promo", "ha_promo"],
+    "opening": ["k_open", "g_open"],
+    "growth": ["hours_open"],
+}
 
 
 def time_spine(requests: DataFrame) -> DataFrame:
@@ -121,8 +133,30 @@ def daily_forecast(scored: DataFrame) -> DataFrame:
     d = scored.groupBy("request_id", "location", T.local_date("times").alias("date")).agg(
         F.sum("prediction").alias("preds")
     )
+    return _without_last_date(d)
+
+
+def _without_last_date(daily: DataFrame) -> DataFrame:
     last = F.max("date").over(Window.partitionBy("request_id"))
-    return d.withColumn("_last", last).filter(F.col("date") < F.col("_last")).drop("_last")
+    return daily.withColumn("_last", last).filter(F.col("date") < F.col("_last")).drop("_last")
+
+
+def forecast_explanation(future: DataFrame, models: DataFrame, features: list[str]) -> DataFrame:
+    """What each factor adds to or takes from a daily forecast, in units.
+
+    In an hour a feature adds its coefficient times its distance from the mean of the training
+    rows, which the model table keeps.  ``average`` stands for the mean hourly sales.  The eight
+    ``units`` of a request and date add up to its daily forecast.
+    """
+    adds = lambda f: F.col("coef")[features.index(f)] * (F.col(f) - F.col("means")[features.index(f)])
+    grouped = {f for named in FACTORS.values() for f in named}
+    parts = FACTORS | {"calendar": [f for f in features if f not in grouped]}
+    hourly = future.join(models.select("location", "coef", "means"), "location")
+    daily = hourly.groupBy("request_id", "location", T.local_date("times").alias("date")).agg(
+        F.sum(F.col("means")[len(features)]).alias("average"), *[F.sum(reduce(Column.__add__, map(adds, fs))).alias(name) for name, fs in parts.items()]
+    )
+    keys = ["request_id", "location", "date"]
+    return _without_last_date(daily).unpivot(keys, ["average", *parts], "factor", "units")
 
 
 def forecast_report(daily: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def _moment_schema(keys_schema: list[Ty.StructField]) -> Ty.StructType:
     )
 
 
-def _combine(a, b):
+def combine_moments(a, b):
     """Merge (n, mean, M2) of two row sets (parallel algorithm for co-moments)."""
     na, ma, Ma = a
     nb, mb, Mb = b
@@ -78,7 +78,7 @@ def _partial_moments(keys: list[str], cols: list[str]):
                 mu = z.mean(axis=0)
                 d = z - mu
                 part = (len(z), mu, d.T @ d)
-                acc[k] = _combine(acc[k], part) if k in acc else part
+                acc[k] = combine_moments(acc[k], part) if k in acc else part
         rows = [
             (*k, int(n), mu.tolist(), m2.ravel().tolist()) for k, (n, mu, m2) in acc.items()
         ]
@@ -101,7 +101,7 @@ def series_moments(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame
         acc = None
         for n, mu, m2 in zip(pdf["n"], pdf["mean"], pdf["m2"]):
             part = (int(n), np.asarray(mu, dtype=float), np.asarray(m2, dtype=float).reshape(p, p))
-            acc = part if acc is None else _combine(acc, part)
+            acc = part if acc is None else combine_moments(acc, part)
         n, mu, m2 = acc
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(n=n, mean=mu.tolist(), m2=m2.ravel().tolist())
@@ -146,8 +146,8 @@ def fit_linear(
     keys: list[str] = ["location"],
     alpha: float = 0.0,
 ) -> DataFrame:
-    """One linear model per series: keys, ``intercept`` and ``coef`` (array, in
-    ``features`` order)."""
+    """One linear model per series: keys, ``intercept``, ``coef`` (array, in ``features``
+    order) and ``means`` of the features and, last, of the label."""
     moments = series_moments(df, keys, [*features, label])
     key_fields = [df.schema[k] for k in keys]
     schema = Ty.StructType(
@@ -156,6 +156,7 @@ def fit_linear(
             Ty.StructField("n", Ty.LongType()),
             Ty.StructField("intercept", Ty.DoubleType()),
             Ty.StructField("coef", Ty.ArrayType(Ty.DoubleType())),
+            Ty.StructField("means", Ty.ArrayType(Ty.DoubleType())),
         ]
     )
     q = len(features) + 1
@@ -166,7 +167,7 @@ def fit_linear(
             a, b = solve_linear(
                 int(r["n"]), np.asarray(r["mean"]), np.asarray(r["m2"]).reshape(q, q), alpha
             )
-            out.append({**{k: r[k] for k in keys}, "n": int(r["n"]), "intercept": a, "coef": b.tolist()})
+            out.append({**{k: r[k] for k in keys}, "n": int(r["n"]), "intercept": a, "coef": b.tolist(), "means": list(r["mean"])})
         return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return moments.groupBy(*keys).applyInPandas(solve, schema)

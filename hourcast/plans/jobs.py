@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import timecols as T
 from hourcast.operators import calendars as C
-from hourcast.operators import compare
+from hourcast.operators import compare, forest, outages, walk_forward
 from hourcast.operators import evaluate as E
 from hourcast.operators import features as X
 from hourcast.operators import forecast as FC
@@ -87,6 +87,11 @@ def hourly_sales(spark, data_dir, pattern: str = R.DEFAULT_LOCATION_PATTERN):
     return R.hourly_sales(_read(spark, data_dir, S.RECEIPTS), pattern)
 
 
+def sales_outages(spark, data_dir):
+    """Stretches of opening hours without any sale, per shop."""
+    return outages.sales_outages(clean_sales(spark, data_dir), _read(spark, data_dir, S.SHOP_CALENDAR))
+
+
 def dst_lost_sales(spark, data_dir):
     return R.local_time_counts(clean_sales(spark, data_dir))
 
@@ -401,6 +406,17 @@ def backtest_daily(spark, data_dir):
     return E.backtest_daily(fit_ols(spark, data_dir))
 
 
+def walk_forward_backtest(spark, data_dir):
+    """Daily forecasts of the past, each from a model fitted on earlier days only."""
+    return walk_forward.walk_forward_backtest(stored_training_table(spark, data_dir), X.MODEL_COLUMNS)
+
+
+def fit_random_forest(spark, data_dir, trees: int = 100):
+    """Predictions of a random forest per shop, trained on the train rows, for every row."""
+    split = M.train_test_split(training_table(spark, data_dir))
+    return forest.forest_predictions(split, X.FEATURE_COLUMNS, trees=trees)
+
+
 # ---------------------------------------------------------------- forecasts
 
 
@@ -441,21 +457,31 @@ def future_features(spark, data_dir):
     return _future_features(spark, data_dir, training_table(spark, data_dir), False)
 
 
-def score_model(spark, data_dir):
+def _features_and_models(spark, data_dir, model_path: str | None):
+    """Future feature rows, and the models of a store; without a path they are fitted and stored first."""
     t = stored_training_table(spark, data_dir)
-    path = run_dir(spark, "sales_model")
-    save_models(M.fit_linear(t, X.MODEL_COLUMNS), path, X.MODEL_COLUMNS)
-    models, features = load_models(spark, path)
-    feats = _future_features(spark, data_dir, t.select(*X.TRAINING_COLUMNS), True)
+    if model_path is None:
+        model_path = run_dir(spark, "sales_model")
+        save_models(M.fit_linear(t, X.MODEL_COLUMNS), model_path, X.MODEL_COLUMNS)
+    return _future_features(spark, data_dir, t.select(*X.TRAINING_COLUMNS), True), *load_models(spark, model_path)
+
+
+def score_model(spark, data_dir, model_path: str | None = None):
+    feats, models, features = _features_and_models(spark, data_dir, model_path)
     return M.score_linear(feats, models, features).select("request_id", "location", "times", "prediction")
 
 
-def daily_forecast(spark, data_dir):
+def daily_forecast(spark, data_dir, model_path: str | None = None):
     """Write the daily forecast table and return it."""
-    d = FC.daily_forecast(score_model(spark, data_dir))
+    d = FC.daily_forecast(score_model(spark, data_dir, model_path))
     return materialize(d, run_dir(spark, "daily_forecast"))
 
 
+def forecast_explanation(spark, data_dir, model_path: str | None = None):
+    """Units that each factor adds to or takes from every daily forecast."""
+    return FC.forecast_explanation(*_features_and_models(spark, data_dir, model_path))
+
+
 def forecast_report(spark, data_dir):
     return FC.forecast_report(daily_forecast(spark, data_dir))
 

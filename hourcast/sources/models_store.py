@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def save_models(models: DataFrame, path: str, features: list[str]) -> DataFrame:
-    """Write models (keys, n, intercept, coef) with their feature names; return them."""
+    """Write models (as ``fit_linear`` returns them) with their feature names; return them."""
     names = F.array(*[F.lit(f) for f in features])
     models.withColumn("features", names).write.mode("errorifexists").parquet(path)
     return models.sparkSession.read.parquet(path).drop("features")
