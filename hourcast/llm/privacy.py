@@ -2,13 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Removing them is not
 enough when a word of the text names the same person: such a word tells which address stood
-there.  How much a term reveals is estimated from the corpus.  With ``p`` as shares of
-different texts, the pointwise mutual information of entity ``e`` and term ``t``,
-``log(p(e, t) / (p(e) p(t)))``, is compared with the information ``-log p(e)`` of the
-entity itself: the ratio is 1 for a term that never occurs without the entity and about 0
-for an unrelated one.  ``p(e, t)`` is smoothed by a discount, so that entities and terms seen
-only once take part with a somewhat lower ratio.  Terms above a first threshold are replaced by a general word, those
-above a second one are removed, in every text that has them.
+there.  How much a term reveals is estimated from the corpus: of the texts that have term ``t``,
+the share ``p(e | t)`` holds entity ``e``, so ``-log2 p(e | t)`` bits are missing to name it.
+That doesn't depend on the size of the corpus.  As few meetings may be chance, a term met in
+``k`` different texts of the entity reveals ``1 - 2 ** -k`` at most.  Terms above a first
+threshold (one missing bit) are replaced by a general word, those above a second one are removed.
+A term that met its entity in one text only is hidden there and nowhere else.
 """
 
 from __future__ import annotations
@@ -28,10 +27,8 @@ from hourcast.session import materialize, run_dir
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Taken off the number of texts that term and entity share: a single meeting may be chance.
-DISCOUNT = 0.5
-#: Share of the entity's information from which a term is generalised, and removed.
-GENERALISE_FROM, REMOVE_FROM = 0.75, 0.9
+#: Share of a term's texts with the same entity from which it is generalised, and removed.
+GENERALISE_FROM, REMOVE_FROM = 0.5, 0.9
 #: Places of terms handed on at once.
 PLACES_AT_ONCE = 50_000
 #: Bits that tell which terms can't be revealing, and how many of them a row holds.
@@ -128,45 +125,41 @@ def find_personal(text: Column) -> Column:
     return found(whole(text))
 
 
-def _term_counts(documents: DataFrame, found: DataFrame, folder: str) -> DataFrame:
-    """``term`` and ``n_term``, the number of different texts that have it."""
+def _term_counts(documents: DataFrame) -> DataFrame:
+    """``term`` and ``n_term``, the number of texts that have it."""
 
     @F.pandas_udf("array<string>")
     def terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([terms_of(t, personal_spans(t)) for t in texts], dtype=object)
 
-    # Each of n copies counts as one n-th, so that no text has to be shuffled.
-    copies = found.groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1")
-    copies = materialize(copies, f"{folder}/copies")
-    texts = documents.select(content_key(F.col("text")).alias("content"), whole(F.col("text")).alias("text")).join(copies, "content", "left")
-    each = texts.select(F.explode(terms("text")).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
-    return each.groupBy("term").agg(F.round(F.sum("part")).alias("n_term"))
+    return documents.select(F.explode(terms(whole(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
 def revealing_terms(documents: DataFrame, found: DataFrame, folder: str, least: float) -> DataFrame:
-    """``entity``, ``term`` and ``reveals``, the share of the entity's information that the term gives, from ``least``.
+    """``term`` and ``reveals``, from ``least``, with the ``content`` of the only text to hide it in, or NULL for all.
 
-    ``found`` has ``entities`` and ``terms`` for every document.  Copies of a text are one piece of evidence.
+    ``found`` has ``content``, ``entities`` and ``terms`` for every document.  Copies count as
+    often as they occur in shares, but as one text where a term met an entity.
     """
-    speaking = found.where(F.size("entities") > 0).groupBy("content").agg(F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    speaking = found.where(F.size("entities") > 0).groupBy("content").agg(
+        F.first("entities").alias("entities"), F.first("terms").alias("terms"), F.count("*").alias("copies")
+    )
     speaking = materialize(speaking, f"{folder}/speaking")
-    if not speaking.take(1):
-        return documents.sparkSession.createDataFrame([], "entity string, term string, reveals double")
-    n = F.lit(float(max(2, found.select("content").distinct().count())))
-    entities = speaking.select("content", F.explode("entities").alias("entity")).select("content", F.sha2("entity", 256).alias("entity"))
-    entities = entities.join(entities.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity")
-    information = F.greatest(-F.log(F.least(F.col("n_entity") / n, F.lit(0.5))), F.lit(1e-9))
-
-    def reveals(both: Column) -> Column:
-        return F.greatest(F.lit(0.0), 1 + F.log(F.least(F.lit(1.0), (both - DISCOUNT) / F.col("n_term"))) / information)
-
+    if speaking.isEmpty():
+        return documents.sparkSession.createDataFrame([], "term string, content string, reveals double")
+    entities = speaking.select("content", "copies", F.explode("entities").alias("entity")).withColumn("entity", F.sha2("entity", 256))
+    entities = entities.join(entities.groupBy("entity").agg(F.sum("copies").alias("n_entity")), "entity")
     # Term and entity share at most all texts of the entity.  That alone rules out common words,
     # before any pair is made.
-    terms = speaking.select("content", F.explode("terms").alias("term")).join(_term_counts(documents, found, folder), "term")
-    likely = terms.join(entities, (terms["content"] == entities["content"]) & (reveals(F.col("n_entity")) >= least))
-    pairs = likely.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both"))
-    return pairs.select("entity", "term", reveals(F.col("both")).alias("reveals")).where(F.col("reveals") >= least)
+    terms = speaking.select("content", F.explode("terms").alias("term")).join(_term_counts(documents), "term")
+    likely = terms.join(entities, (terms["content"] == entities["content"]) & (F.col("n_entity") >= least * F.col("n_term")))
+    pairs = likely.groupBy("entity", "term", "n_term").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("both"), F.min(terms["content"]).alias("content")
+    )
+    reveals = F.least(F.col("both") / F.col("n_term"), 1 - F.pow(F.lit(2.0), -F.col("texts")))
+    hidden = pairs.select("term", F.when(F.col("texts") == 1, F.col("content")).alias("content"), reveals.alias("reveals"))
+    return hidden.where(F.col("reveals") >= least).groupBy("term", "content").agg(F.max("reveals").alias("reveals"))
 
 
 def _sieve(terms: DataFrame) -> bytes:
@@ -209,8 +202,8 @@ def _term_places(documents: DataFrame, terms: DataFrame) -> DataFrame:
 def find_disclosures(documents: DataFrame, generalise_from: float = GENERALISE_FROM) -> DataFrame:
     """``doc_id``, ``content``, base ``spans`` and ``terms`` for each row of ``documents``.
 
-    ``terms`` holds ``start``, ``end`` and ``reveals`` of revealing terms, wherever they occur,
-    also in texts without personal data; NULL if none.  ``content`` is a key that equal texts
+    ``terms`` holds ``start``, ``end`` and ``reveals`` of revealing terms; NULL if none.  Those that
+    met an entity in several texts are found wherever they occur, also in texts without personal data.  ``content`` is a key that equal texts
     share.  NULL texts count as empty and have no spans.
     """
     spark = documents.sparkSession
@@ -218,10 +211,10 @@ def find_disclosures(documents: DataFrame, generalise_from: float = GENERALISE_F
     folder = run_dir(spark, "disclosures")
     found = documents.select("doc_id", content_key(F.col("text")).alias("content"), find_personal(F.col("text")).alias("f"))
     found = materialize(found.select("doc_id", "content", "f.*"), f"{folder}/found")
-    telling = revealing_terms(documents, found, folder, generalise_from).groupBy("term").agg(F.max("reveals").alias("reveals"))
-    telling = materialize(telling, f"{folder}/telling")
+    telling = materialize(revealing_terms(documents, found, folder, generalise_from), f"{folder}/telling")
     terms = (
-        _term_places(documents, telling).join(telling, "term")
+        _term_places(documents, telling).join(telling.withColumnRenamed("content", "only"), "term")
+        .where("only is null or only = content")
         .groupBy("content", "start", "end").agg(F.max("reveals").alias("reveals"))
         .groupBy("content").agg(F.sort_array(F.collect_list(F.struct("start", "end", "reveals"))).alias("terms"))
     )

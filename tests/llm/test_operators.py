@@ -177,12 +177,41 @@ def test_revealing_terms_are_hidden_wherever_they_occur(spark):
     assert cleaned[500].startswith(gap) and all(cleaned[i] == text for i, text in plain)
 
 
-def test_terms_of_an_entity_seen_once_are_hidden(spark):
+def test_terms_of_an_entity_seen_once_are_hidden_beside_it(spark):
     plain = [(1000 + i, f"things about a note from someone, number {i}") for i in range(600)]
     docs = odd_documents(spark, [*plain, (500, "a note from zan@example.com about Zanzibarsson"), (501, "someone about +1 (555) 010-0199, Quillfeather"), (502, "Quillfeather, number 7")])
     cleaned = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
     assert cleaned[500].startswith("a note from <EMAIL> about ") and "Zanz" not in cleaned[500]
-    assert "Quill" not in cleaned[501] + cleaned[502] and all(cleaned[i] == text for i, text in plain)
+    assert "<TERM>" in cleaned[501] and "Quill" not in cleaned[501]
+    assert cleaned[502] == "Quillfeather, number 7" and all(cleaned[i] == text for i, text in plain)
+
+
+def test_revealing_terms_equal_a_plain_recount(spark):
+    rng = random.Random(8)
+    people = {f"p{i}@example.com": f"surname{chr(97 + i)}" for i in range(12)}
+    texts = []
+    for i in range(300):
+        words = rng.choices([f"word{a}{b}" for a in "abcdefgh" for b in "abcdefgh"], k=6)
+        if i % 3 == 0:
+            address, name = rng.choice(list(people.items()))
+            words += [address] * (rng.random() < 0.8) + [name] * (rng.random() < 0.9)
+        texts.append(" ".join(words))
+    texts += texts[:40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    parts = [({w for w in t.split() if "@" in w}, {w for w in t.split() if "@" not in w}) for t in texts]
+    expected = {}
+    for term in set().union(*(terms for _, terms in parts)):
+        having = [i for i, (_, terms) in enumerate(parts) if term in terms]
+        for address in people:
+            both = [i for i in having if address in parts[i][0]]
+            different = {texts[i] for i in both}
+            share = min(len(both) / len(having), 1 - 0.5 ** len(different))
+            for i in having if len(different) > 1 else both:
+                if share >= 0.5:
+                    expected[i, term] = max(share, expected.get((i, term), 0))
+    found = {(r.doc_id, texts[r.doc_id][t.start : t.end]): t.reveals for r in privacy.find_disclosures(docs).collect() for t in r.terms or []}
+    assert len(expected) > 50 and found == pytest.approx(expected)
 
 
 def test_near_duplicates_equal_all_pairs(spark):
