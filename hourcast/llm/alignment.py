@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -24,7 +24,7 @@ from hourcast.llm.text import for_python_workers, whole
 from hourcast.llm.token_counts import read_file
 
 #: Windows that a worker remembers, and the longest that it does, in bytes of ids.
-KNOWN_WINDOWS, KNOWN_BYTES = 300_000, 256
+KNOWN_WINDOWS, KNOWN_BYTES = 500_000, 256
 #: Bytes of aligned tokens that are handed on at once.
 BYTES_AT_ONCE = 8 << 20
 
@@ -129,6 +129,13 @@ class Aligner(dict):
         return ";".join(groups), b"".join(links)
 
 
+@lru_cache(maxsize=1)
+def _tools(definition: str, model: bytes) -> tuple:
+    """Both tokenizers and their aligner; a worker keeps them, and the windows it knows, from task to task."""
+    a, b = byte_level(definition), piece_model(model)
+    return a, b, Aligner(a.tokens, b.tokens)
+
+
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.list_(pa.int64()))])
 
 
@@ -149,9 +156,8 @@ def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str) ->
         shared = spark.sparkContext.broadcast((read_file(byte_level_path), f.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, model = shared.value
-        a_model, b_model = byte_level(definition), piece_model(model)
-        aligner, b_bytes = Aligner(a_model.tokens, b_model.tokens), b_model.tokens.__getitem__
+        a_model, b_model, aligner = _tools(*shared.value)
+        b_bytes = b_model.tokens.__getitem__
         rows, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -186,9 +192,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     links than the tokens of both vocabularies have bytes: some hundred thousand, in any corpus.
     """
     counted = aligned.select(F.explode("links").alias("link")).groupBy("link").count()
-    b_id = F.col("link").bitwiseAND(F.lit((1 << 32) - 1))
-    best = counted.groupBy(b_id.alias("b")).agg(F.max("count").alias("most"))
-    return counted.join(best, b_id == best["b"]).select("link", "count", (F.col("count") == F.col("most")).alias("best"))
+    same_b = Window.partitionBy(F.col("link").bitwiseAND(F.lit((1 << 32) - 1)))
+    return counted.withColumn("best", F.col("count") == F.max("count").over(same_b))
 
 
 def weigh_links(links: Column, counted: DataFrame) -> Column:
