@@ -25,8 +25,8 @@ from hourcast.llm.token_counts import read_file
 
 #: Windows that a worker remembers, and the longest that it does, in bytes of ids.
 KNOWN_WINDOWS, KNOWN_BYTES = 500_000, 256
-#: Characters of text that are aligned at once.
-CHARS_AT_ONCE = 500_000
+#: Bytes of aligned tokens that are handed on at once.
+BYTES_AT_ONCE = 8 << 20
 
 
 class PieceModel:
@@ -106,10 +106,8 @@ class Aligner(dict):
         cuts = [0, *(8 * np.searchsorted(last_a, ends)).tolist()]
         self.update(zip(windows, zip(text[1:].split("\n"), (links[i:k] for i, k in pairwise(cuts)))))
 
-    def align(self, a: list[np.ndarray], b: list[np.ndarray]) -> list[tuple[str, bytes]]:
-        """Groups and links of texts, each given by the ids of both tokenizers for the same bytes, a space first."""
-        texts = np.cumsum([0, *map(len, a)])[:-1]
-        a, b = np.concatenate(a), np.concatenate(b)  # the space makes the start of each text an anchor
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
+        """Groups and links of two lists of ids that stand for the same bytes, a space first."""
         spaced, starts = [], []
         for ids, sizes, marked in zip((a, b), self._sizes, self._spaced):
             size = sizes[ids]
@@ -128,8 +126,7 @@ class Aligner(dict):
         for window in new:
             if len(window) > KNOWN_BYTES:
                 del self[window]
-        first = [*np.searchsorted(cuts[0], texts).tolist(), len(windows)]
-        return [(";".join(groups[i:k]), b"".join(links[i:k])) for i, k in pairwise(first)]
+        return ";".join(groups), b"".join(links)
 
 
 @lru_cache(maxsize=1)
@@ -161,27 +158,21 @@ def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_model, b_model, aligner = _tools(*shared.value)
         b_bytes = b_model.tokens.__getitem__
-
-        def aligned(doc_ids: list, texts: list[str]) -> pa.RecordBatch:
-            a, b, spelt = [], [], []
-            for text in texts:
-                ids = b_model.encode(text) if text else []
-                # A spells every text; B may have changed it.
-                spelt.append(bool(ids) and b"".join(map(b_bytes, ids)) == b" " + text.encode())
-                if spelt[-1]:
-                    a.append(np.array(a_model.ordinary(" " + text), "<u4"))
-                    b.append(np.array(ids, "<u4"))
-            found = zip(map(len, a), map(len, b), *zip(*aligner.align(a, b))) if a else iter(())
-            return _batch([(doc_id, *(next(found) if x else (0, 0, "", b""))) for doc_id, x in zip(doc_ids, spelt)])
-
+        rows, held = [], 0
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            # Some texts at a time, so that what they are turned into stays small.
-            part = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-            for i, k in pairwise(cuts):
-                if k > i:
-                    yield aligned(doc_ids[i:k], texts[i:k])
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found, b = (doc_id, 0, 0, "", b""), b_model.encode(text) if text else []
+                # A spells every text; B may have changed it.
+                if b and b"".join(map(b_bytes, b)) == b" " + text.encode():
+                    a = np.array(a_model.ordinary(" " + text), "<u4")
+                    found = (doc_id, len(a), len(b), *aligner.align(a, np.array(b, "<u4")))
+                rows.append(found)
+                held += len(found[3]) + len(found[4])
+                if held >= BYTES_AT_ONCE:
+                    yield _batch(rows)
+                    rows, held = [], 0
+        if rows:
+            yield _batch(rows)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole(F.col("text")).alias("text"))
     return texts.mapInArrow(align, "doc_id long, n_a long, n_b long, groups string, links array<long>")
