@@ -74,12 +74,13 @@ def write_training_csv(table: DataFrame, folder: str) -> None:
 
 
 def read_training_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest export in ``folder``."""
+    """The newest complete export in ``folder``; one that failed while it was written is passed over."""
     reader = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .schema(TRAINING_SCHEMA)
     )
-    newest = max(f.rsplit("/", 1)[0] for f in reader.csv(folder).inputFiles())
-    return reader.csv(newest)
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/export=*/_SUCCESS")
+    complete = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return reader.csv(max(mark.getPath().getParent().toString() for mark in complete))

@@ -210,3 +210,9 @@ def test_second_export_replaces_the_first_on_reading(spark, tmp_path):
         values = [float(v) if kind == "double" else v for v, (_, kind) in zip(row(sales)[0], fields)]
         write_training_csv(spark.createDataFrame([tuple(values)], TRAINING_SCHEMA), str(tmp_path))
     assert [r.sales for r in read_training_csv(spark, str(tmp_path)).collect()] == [2]
+
+    # Made up: an export whose driver was lost before the end.
+    broken = tmp_path / "export=99999999999999999999"
+    broken.mkdir()
+    (broken / "part-00000.csv").write_text("location\nlost\n")
+    assert [r.sales for r in read_training_csv(spark, str(tmp_path)).collect()] == [2]
