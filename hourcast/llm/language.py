@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,7 @@ MOST_WORDS = 30
 #: Pages of the wider level that weigh as much as a host's own.
 STRENGTH = 10.0
 
-_DROP = re.compile(r"<!--.*?-->|<(script|style|nav|footer|aside|template)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|nav|footer|aside|template)\b)", re.I)
 _TAG = re.compile(r"<[^>]*>")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -52,8 +53,30 @@ class LetterModel:
 
 
 def visible_text(page: str) -> str:
-    """Text of a page without markup, scripts, menus and footers."""
-    return html.unescape(_TAG.sub(" ", _DROP.sub(" ", page)))
+    """Text of a page without markup, scripts, menus and footers.
+
+    An element or comment that is never closed hides nothing but its own tag.
+    """
+    parts, done, unclosed = [], 0, set()
+    opening = _HIDDEN.search(page)
+    while opening:
+        name, after = (opening[1] or opening[2]).lower(), opening.end()
+        # Once a kind has no end left, it isn't searched again: the page is read once for each kind.
+        closing = None if name in unclosed else _closing(name).search(page, after)
+        if closing:
+            parts.append(page[done : opening.start()])
+            done = after = closing.end()
+        else:
+            unclosed.add(name)
+        opening = _HIDDEN.search(page, after)
+    shown = " ".join([*parts, page[done:]])
+    tags_end = shown.rfind(">") + 1  # no tag ends later, so none has to be looked for
+    return html.unescape(_TAG.sub(" ", shown[:tags_end]) + shown[tags_end:])
+
+
+@cache
+def _closing(name: str) -> re.Pattern:
+    return re.compile("-->" if name == "!--" else rf"</{name}\s*>", re.I)
 
 
 def learn(documents: DataFrame, limit: int = TRAIN_LIMIT) -> LetterModel:
@@ -91,8 +114,9 @@ def host(url: Column) -> Column:
 
 
 def declared_language(page: Column) -> Column:
-    """Main part of the language that the ``html`` element declares; empty if none."""
-    return F.lower(F.regexp_extract(whole(page), r"""(?is)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})""", 1))
+    """Main part of the language that the first ``html`` element declares; empty if none."""
+    attributes = F.regexp_extract(whole(page), r"(?i)<html\b([^>]*)", 1)
+    return F.lower(F.regexp_extract(attributes, r"""(?i)\slang\s*=\s*["']?([a-z]{2,3})""", 1))
 
 
 def _softmax(logs: Column) -> Column:

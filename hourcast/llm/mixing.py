@@ -5,135 +5,171 @@ block is released at slot ``floor((i - 1) / w)`` and due at slot ``ceil(i / w)``
 released block that is due first gets the next slot.  At every point of the mix each source
 is then less than one block away from its target.
 
-Weights are whole numbers of slots in a cycle, so the schedule repeats after one cycle, and
-only that cycle is worked out; a join places the blocks of the corpus on it.
+A long mix repeats one cycle of slots, and only that cycle is worked out; a join places the
+blocks of the corpus on it.  Sources too small for a slot in a cycle share one group.  In the
+group each of them is spread evenly by the places of its own documents, so that it keeps pace
+with the mix as well, in steps of a document.
 """
 
 from __future__ import annotations
 
 import heapq
-from math import isqrt
+from collections import Counter
+from math import ceil, isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.text import whole
+from hourcast.session import materialize, run_dir
 
-#: Slots of a cycle: weights are multiples of one in this many.
-CYCLE = 1_000
+#: Slots of a cycle, at most.  A shorter mix is a single cycle.
+CYCLE = 100_000
 #: Characters in a block.
 BLOCK_CHARS = 100_000
 #: Natural shares are raised to this power, which lifts small sources.
 TEMPERATURE = 0.9
-#: Sources with a weight of their own, at most; all smaller ones share one.
-MAX_SOURCES = 500
-#: Name of the group of small sources and of rows without a source.
-OTHER = "(other)"
-
-
-def target_weights(sizes: dict[str, float], temperature: float = TEMPERATURE, cycle: int = CYCLE) -> dict[str, int]:
-    """Slots per cycle for each source: its size to the power ``temperature``, at least one slot."""
-    powers = {s: n**temperature for s, n in sizes.items() if n > 0}
-    free = cycle - len(powers)
-    exact = {s: free * p / sum(powers.values()) for s, p in powers.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
+#: Name of the group of small sources, and of rows without a source.
+SMALL, NO_SOURCE = "(small)", "(none)"
+
 
+def cycle_slots(weights: dict[str, int], n_slots: int | None = None) -> list[tuple[str, int]]:
+    """For each of ``n_slots`` slots, the source that gets it and which of its blocks (from 0).
 
-def cycle_slots(weights: dict[str, int]) -> list[tuple[str, int]]:
-    """For each slot of one cycle, the source that gets it and which of its blocks (from 0)."""
-    cycle = sum(weights.values())
-    window = lambda s, i: (i * cycle // weights[s], -(-(i + 1) * cycle // weights[s]))  # release, deadline
+    Left out, ``n_slots`` is the sum of the weights, after which the schedule repeats.
+    """
+    total = sum(weights.values())
+    window = lambda s, i: (i * total // weights[s], -(-(i + 1) * total // weights[s]))  # release, deadline
     waiting, ready, slots = [(0, s, 0) for s in sorted(weights)], [], []
     heapq.heapify(waiting)
-    for now in range(cycle):
+    for now in range(n_slots or total):
         while waiting and waiting[0][0] <= now:
             _, s, i = heapq.heappop(waiting)
             heapq.heappush(ready, (window(s, i)[1], s, i))
         _, s, i = heapq.heappop(ready)
         slots.append((s, i))
-        if i + 1 < weights[s]:
-            heapq.heappush(waiting, (window(s, i + 1)[0], s, i + 1))
+        heapq.heappush(waiting, (window(s, i + 1)[0], s, i + 1))
     return slots
 
 
 def mix(
     documents: DataFrame,
-    weights: dict[str, int] | None = None,
+    weights: dict[str, float] | None = None,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """``doc`` (the input row), ``group``, ``epoch``, ``slot`` and ``place`` within the slot.
 
-    ``weights`` gives each source its slots in a cycle; left out, it follows from the sizes of
-    the sources (``target_weights``).  Sources without a weight, and NULL, form one group.
-    Every document appears in the mix, which ends as soon as the last of them has had its
-    turn.  Sources that are small for their weight repeat until then, in whole blocks;
-    ``epoch`` counts the repeats from 0.  Empty texts count as one character.
+    ``weights`` gives each source its share of the slots; left out, it is the source's size to
+    the power ``TEMPERATURE``.  Sources without a weight together weigh 1.
+    The mix is as long as the source with the most text for its weight needs for one turn of
+    every document.  Sources that are small for their weight repeat until then, in whole
+    blocks; ``epoch`` counts the repeats from 0.  Sources too small for a slot in each cycle
+    together repeat as often as their weights are worth text.  Empty texts count as one character.
     Equal rows are interchangeable; an empty table gives an empty mix.
     """
     return _mixed(documents, weights, block_chars)[0]
 
 
-def _mixed(documents: DataFrame, weights: dict[str, int] | None, block_chars: int) -> tuple[DataFrame, int]:
-    """The mix and its last slot."""
-    spark = documents.sparkSession
-    chars = F.greatest(F.length(whole(F.col("text"))), F.lit(1)).cast("long")
-    source = F.coalesce(F.col("source"), F.lit(OTHER))
-    top = documents.groupBy(source.alias("s")).agg(F.sum(chars).alias("n"), F.count("*").alias("rows"))
+def _schedule(sizes: DataFrame, weights: dict[str, float] | None, block_chars: int) -> tuple[int, list, list]:
+    """Slots of the mix, its groups and one cycle of it.
+
+    ``sizes`` has each source ``s`` with its characters ``n``.  A group is (source, turns in the
+    mix, turns in a cycle, blocks), a slot of the cycle (source, turn, slot).
+    """
     if weights is None:
-        sizes = {r.s: r.n for r in top.orderBy(F.desc("n"), "s").limit(MAX_SOURCES).collect()}
+        sizes = sizes.withColumn("weight", F.pow("n", F.lit(TEMPERATURE)))
     else:
-        sizes = dict(weights)
-    named = F.when(source.isin(list(sizes)), source).otherwise(F.lit(OTHER))
-    groups = top.groupBy(F.when(F.col("s").isin(list(sizes)), F.col("s")).otherwise(F.lit(OTHER)).alias("s")).agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).collect()
-    sizes = {r.s: r.n for r in groups}
-    slots = target_weights(sizes) if weights is None else {s: weights.get(s, 1) for s in sizes}
-    cycle = sum(slots.values())
-    blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
-    cycles = max((-(-blocks[s] // slots[s]) for s in slots), default=0)
-    at = {block: slot for slot, block in enumerate(cycle_slots(slots))}
-    last = max(((b - 1) // slots[s] * cycle + at[s, (b - 1) % slots[s]] for s, b in blocks.items()), default=0)
+        given = sizes.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items() if w > 0], "s string, weight double")
+        sizes = sizes.join(F.broadcast(given), "s", "left")
+    unweighted = F.sum(F.when(F.col("weight").isNull(), F.col("n")))
+    whole_mix = sizes.agg(F.sum("n").alias("n"), F.sum("weight").alias("w"), F.max(F.col("n") / F.col("weight")).alias("longest"), unweighted.alias("rest")).first()
+    if not whole_mix.n:
+        return 1, [(SMALL, 1, 1, 1)], [(SMALL, 0, 0)]
+    rest = whole_mix.rest or 0
+    weight = (whole_mix.w or 0.0) + (1.0 if rest else 0.0)
+    length = weight * max(whole_mix.longest or 0.0, rest) / block_chars
+    cycles = max(1, ceil(length / CYCLE))
+    n_slots = max(1, ceil(length / cycles - 1e-6))
+
+    # A source with a slot or more in each cycle has turns of its own: as many sources as slots at most.
+    own = sizes.where((F.col("weight") * n_slots >= weight * (1 - 1e-9)) & (F.col("s") != SMALL)).select("s", "n", "weight").collect()
+    chars, shares = {r.s: r.n for r in own}, {r.s: r.weight for r in own}
+    small = whole_mix.n - sum(chars.values())
+    worth = max(0.0, weight - sum(shares.values()))
+    if small:
+        n_slots += 1  # room for the small ones' turn, however little they weigh
+        chars[SMALL], shares[SMALL] = small, max(worth, sum(shares.values()) / (n_slots - 1))
+    # Whole numbers keep release times and deadlines exact.  Rounded, the last deadline of a
+    # first turn may come a slot later.
+    total = sum(shares.values())
+    exact = {s: max(1, round(w / total * 10**15)) for s, w in shares.items()}
+    n_slots = max(n_slots, -(-sum(exact.values()) // min(exact.values())))
+    cycle = cycle_slots(exact, n_slots)
+    turns = Counter(s for s, _ in cycle)
+    if cycles > 1:  # what repeats has whole turns in a cycle for its weights
+        cycle = cycle_slots(turns)
+    groups = []
+    for s in turns:
+        n_turns = cycles * turns[s]
+        if s == SMALL:  # as many repeats as their weight is worth, spread over all their turns
+            repeats = max(1, int(worth / weight * length * block_chars / small))
+            blocks = max(1, n_turns // repeats)
+        else:
+            blocks = min(-(-chars[s] // block_chars), n_turns)
+        groups.append((s, n_turns, turns[s], blocks))
+    return cycles * n_slots, groups, [(s, k, slot) for slot, (s, k) in enumerate(cycle)]
+
+
+def _mixed(documents: DataFrame, weights: dict[str, float] | None, block_chars: int) -> tuple[DataFrame, int]:
+    """The mix and its number of slots."""
+    spark = documents.sparkSession
+    chars = F.greatest(F.length(whole(F.col("text"))), F.lit(1)).cast("long")
+    source = F.coalesce(F.col("source"), F.lit(NO_SOURCE))
+    sizes = documents.groupBy(source.alias("s")).agg(F.sum(chars).alias("n"), F.count("*").alias("rows"))
+    sizes = materialize(sizes, f"{run_dir(spark, 'source_mix')}/sizes")
+    n_slots, groups, cycle = _schedule(sizes, weights, block_chars)
+    per_cycle = len(cycle)
 
     # Positions within a source: sums over hash ranges first, then inside each range, so that
     # no task sees a whole source.
-    ranges = max(1, isqrt(sum(r.rows for r in groups)))
+    ranges = max(1, isqrt(sizes.agg(F.sum("rows")).first()[0] or 0))
     mixed = F.xxhash64("doc.doc_id", "doc.text")
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"), named.alias("group"), chars.alias("chars"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"), source.alias("s"), chars.alias("chars"))
     rows = rows.withColumn("h", mixed).withColumn("range", F.pmod("h", F.lit(ranges)))
-    before = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("group", "range").agg(F.sum("chars").alias("n")).select("group", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("group", "range").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("inner", F.coalesce(F.sum("chars").over(inside), F.lit(0))).join(offsets, ["group", "range"])
-    start = F.col("offset") + F.col("inner")
-    placed = placed.select("doc", "group", start.alias("place"), F.floor(start / block_chars).alias("block"))
-
-    # A source with b blocks and w slots a cycle repeats its blocks until all cycles are full.
-    plan = spark.createDataFrame(
-        [(s, blocks[s], slots[s]) for s in slots] or [(OTHER, 1, 1)], "group string, n_blocks long, w long"
-    )
-    pattern = spark.createDataFrame(
-        [(s, k, slot) for (s, k), slot in at.items()] or [(OTHER, 0, 0)], "group string, k long, at long"
-    )
-    turns = F.floor((F.lit(cycles) * F.col("w") - 1 - F.col("block")) / F.col("n_blocks"))
-    repeated = placed.join(F.broadcast(plan), "group").select(
-        "doc", "group", "place", "w", F.col("block"), "n_blocks", F.explode(F.sequence(F.lit(0).cast("long"), turns)).alias("epoch")
+    before = Window.partitionBy("s").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("s", "range").agg(F.sum("chars").alias("n")).select(
+        "s", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"), F.sum("n").over(Window.partitionBy("s")).alias("size")
     )
+    plan = spark.createDataFrame(groups, "group string, n_turns long, w long, n_blocks long")
+    named = spark.createDataFrame([(s, s) for s, *_ in groups if s != SMALL], "s string, own string")
+    offsets = offsets.join(F.broadcast(named), "s", "left").withColumn("group", F.coalesce("own", F.lit(SMALL))).join(F.broadcast(plan), "group")
+
+    inside = Window.partitionBy("s", "range").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("inner", F.coalesce(F.sum("chars").over(inside), F.lit(0))).join(offsets, ["s", "range"])
+    start = F.col("offset") + F.col("inner")
+    # Small sources begin at different blocks, or all single documents would come first.
+    begin = F.when(F.col("own").isNull(), F.pmod(F.xxhash64("s"), F.col("n_blocks"))).otherwise(0)
+    block = (F.floor(start.cast("double") * F.col("n_blocks") / F.col("size")) + begin) % F.col("n_blocks")
+    placed = placed.select("doc", "group", start.alias("place"), "n_turns", "w", "n_blocks", block.alias("block"))
+
+    # The blocks of a source take turns again and again until the mix ends.
+    last_epoch = F.floor((F.col("n_turns") - 1 - F.col("block")) / F.col("n_blocks"))
+    repeated = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
     turn = F.col("epoch") * F.col("n_blocks") + F.col("block")
     due = repeated.select("doc", "group", "epoch", "place", F.floor(turn / F.col("w")).alias("cycle_no"), (turn % F.col("w")).alias("k"))
-    slot = (F.col("cycle_no") * cycle + F.col("at")).alias("slot")
-    return due.join(F.broadcast(pattern), ["group", "k"]).select("doc", "group", "epoch", slot, "place").where(F.col("slot") <= last), last
+    pattern = spark.createDataFrame(cycle, "group string, k long, at long")
+    slot = (F.col("cycle_no") * per_cycle + F.col("at")).alias("slot")
+    return due.join(F.broadcast(pattern), ["group", "k"]).select("doc", "group", "epoch", slot, "place"), n_slots
 
 
-def in_mix_order(documents: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def in_mix_order(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents of a mix with their own columns, stored in the order of the mix.
 
     Slots hold about the same amount of text, so equal runs of slots make equal partitions.
     """
-    mixed, last = _mixed(documents, weights, block_chars)
+    mixed, n_slots = _mixed(documents, weights, block_chars)
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = mixed.repartitionById(n, F.floor(F.col("slot") * n / (last + 1)).cast("int"))
+    ordered = mixed.repartitionById(n, F.floor(F.col("slot") * n / n_slots).cast("int"))
     return ordered.sortWithinPartitions("slot", "place").select("doc.*")
 
 

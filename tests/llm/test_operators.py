@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,34 @@ def test_mix_holds_every_document_at_its_target(spark):
     assert mixing.in_mix_order(no_documents(spark)).count() == 0
 
 
+@pytest.mark.parametrize("cycle", [100_000, 2_500])
+def test_every_source_keeps_pace_with_the_mix(spark, monkeypatch, cycle):
+    """2,000 sources of one to 400 documents, as one cycle and as several with small sources grouped."""
+    monkeypatch.setattr(mixing, "CYCLE", cycle)
+    sizes = {f"s{n}": 1 + 800 // (n + 2) for n in range(2_000)}
+    rows = [(s, i) for s, size in sizes.items() for i in range(size)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long").withColumn("text", F.repeat(F.lit("t"), 100))
+    mixed = mixing.mix(docs, block_chars=100).select("doc.source", "doc.doc_id", "epoch", "slot").toPandas()
+    assert len(mixed[mixed.epoch == 0]) == len(rows) and not mixed.duplicated(["source", "doc_id", "epoch"]).any()
+    n_slots, weight = mixed.slot.max() + 1, sum(n**0.9 for n in sizes.values())
+    ends = {s: sorted(of.slot) for s, of in mixed.groupby("source")}
+    for source, size in sizes.items():
+        share = size**0.9 / weight if cycle == 100_000 else len(ends[source]) / n_slots
+        for done, slot in enumerate(ends[source], 1):
+            # Just before and just after a turn are the points farthest from the target.
+            assert done - 1 - share * slot > -1.01 and done - share * (slot + 1) < 1.01, source
+
+
+def test_a_tiny_source_repeats_only_as_its_weight_says(spark, monkeypatch):
+    huge = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("huge").alias("source"), F.repeat(F.lit("t"), 100).alias("text"))
+    docs = huge.union(spark.createDataFrame([(-1, "tiny", "t")], huge.schema))
+    for cycle in (100_000, 50):
+        monkeypatch.setattr(mixing, "CYCLE", cycle)
+        mixed = mixing.mix(docs, block_chars=1_000)
+        # The weight lifts a source with a two-millionth of the text by 2,000,000 ** 0.1, about 4.3.
+        assert 1 <= mixed.where("doc.source = 'tiny'").count() <= 4 and mixed.count() < 20_300
+
+
 def test_token_ids_keep_the_order_of_the_mix(spark, tmp_path):
     texts = [(1000 + i, f"text number {i}") for i in range(300)]
     mixed = mixing.in_mix_order(odd_documents(spark, texts), block_chars=1_000)
@@ -289,6 +318,15 @@ def test_page_language_leans_on_its_host(spark):
     assert got[0] == "de" and got[50] == "de" and got[52] == "en" and len(got) == 23
 
 
+def test_page_text_takes_linear_time():
+    assert language.visible_text("a<!-- x --> b <NAV>menu</nav >c<p>d &amp; e</p> 1 < 2").split() == "a b c d & e 1 < 2".split()
+    assert language.visible_text("<nav>open <!-- still here <b>bold</b>").split() == ["open", "bold"]
+    start = time.process_time()
+    for broken in ("<nav>x ", "<!-- x ", "<script ", "< ", "<style>x</style", "<!-- x --> <footer>"):
+        language.visible_text(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 6
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/copying.txt", licenses.TEMPLATES["GPL-3.0"][1]), ("a/b/c/x.py", "code"),
