@@ -2,7 +2,8 @@
 
 Folding undoes disguises: look-alike letters of other scripts, accents, digits and signs in
 place of letters.  Lexicon entries are beginnings of words, so that compounds and endings
-match too; their weights are log odds learned from labelled documents.  Phrases in which an
+match too, and short words as a whole; their weights are log odds learned from labelled
+documents.  Phrases in which an
 entry is harmless are exceptions.  The weights found are set against the text's length.
 """
 
@@ -17,21 +18,25 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.text import for_python_workers, rows_out, sampled_rows, whole
+from hourcast.session import materialize, run_dir
 
 #: Labelled documents to learn from, at most; their ids are broadcast.
 TRAIN_LIMIT = 20_000
-#: Letters of a lexicon entry.
+#: Letters of a word's beginning in the lexicon.  Shorter words, from two letters on, count as a whole.
 SHORTEST, LONGEST = 4, 8
-#: An entry occurs in so many toxic documents, and in this share of them, at least.
-MIN_TOXIC, MIN_SHARE = 5, 0.02
-#: Lowest log odds of an entry.
-MIN_LOG_ODDS = 2.5
-#: Entries, and exception phrases, at most.
-MOST_ENTRIES = 5_000
+#: Lowest log odds of an entry, and how many times their standard error they are at least.
+MIN_LOG_ODDS, MIN_EVIDENCE = 2.5, 3.5
+#: Clean documents that hold an exception phrase, at least.
+MIN_CLEAN = 5
+#: Copies of a labelled text are told by so many pairs of hashes.
+PAIRS = 4
+#: Entries, and exception phrases, at most: the best supported ones.
+MOST_ENTRIES = 50_000
 #: Length counts from this number of words on: a short text is not toxic by one word's share alone.
 LEAST_WORDS = 50
 
@@ -98,6 +103,16 @@ def density(text: str, lexicon: Lexicon, automaton) -> float:
     return total / max(LEAST_WORDS, folded.count(" ") - 1)
 
 
+def smallest_shingles(text: str) -> list[int]:
+    """The smallest of several hashes of five words in a row; near copies share most of them."""
+    words = text.split()
+    shingles = [" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))]
+    hashes = np.array([xxhash.xxh3_64_intdigest(s) for s in shingles], dtype=np.uint64)
+    # An odd factor puts all 64-bit numbers into another order.
+    factors = [np.uint64(xxhash.xxh3_64_intdigest("", n) | 1) for n in range(2 * PAIRS)]
+    return [int((hashes * f).min() >> np.uint64(1)) for f in factors]
+
+
 def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) -> Lexicon:
     """A lexicon from documents that ``labels`` marks with ``toxic`` 0 or 1.
 
@@ -110,12 +125,24 @@ def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) ->
     chosen = F.broadcast(sampled_rows(known, "doc_id", limit))
     texts = documents.select("doc_id", whole(F.col("text")).alias("text")).join(chosen, "doc_id").select("text", "toxic")
 
+    @F.pandas_udf("array<long>")
+    def minima(texts: pd.Series) -> pd.Series:
+        return texts.map(smallest_shingles)
+
+    # Copies say the same again: their names and rare words would look like evidence.  A near
+    # copy misses a pair of minima now and then, hardly ever all pairs; other texts share none.
+    texts = texts.withColumn("minima", minima("text"))
+    for n in range(PAIRS):
+        texts = texts.groupBy("toxic", F.slice("minima", 2 * n + 1, 2)).agg(F.min(F.struct("text", "minima")).alias("one")).select("toxic", "one.*")
+    texts = materialize(texts.select("text", "toxic"), f"{run_dir(spark, 'toxicity')}/texts")
+
     def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                found = {w[:n] for w in set(fold(text).split()) for n in range(SHORTEST, min(LONGEST, len(w)) + 1)}
-                counts[int(toxic)].update(found)
+                words = set(fold(text).split())
+                counts[int(toxic)].update({w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1)})
+                counts[int(toxic)].update(w + " " for w in words if 1 < len(w) < SHORTEST)
                 counts[int(toxic)][""] += 1
         for toxic, counter in counts.items():
             yield rows_out(entry=list(counter), toxic=[toxic] * len(counter), n=list(counter.values()))
@@ -128,8 +155,9 @@ def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) ->
     if not n_toxic:
         return Lexicon()
     odds = F.log((F.col("t") + 0.5) / (n_toxic + 1)) - F.log((F.col("c") + 0.5) / (n_clean + 1))
-    rows = by_entry.where((F.col("entry") != "") & (F.col("t") >= max(MIN_TOXIC, MIN_SHARE * n_toxic))).withColumn("w", odds).where(F.col("w") >= MIN_LOG_ODDS)
-    entries = {r.entry: r.w for r in rows.orderBy(F.desc("t"), "entry").limit(MOST_ENTRIES).collect()}
+    error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
+    rows = by_entry.where("entry != ''").select("entry", odds.alias("w"), (odds / error).alias("evidence")).where((F.col("w") >= MIN_LOG_ODDS) & (F.col("evidence") >= MIN_EVIDENCE))
+    entries = {r.entry: r.w for r in rows.orderBy(F.desc("evidence"), "entry").limit(MOST_ENTRIES).collect()}
     # A beginning that is itself an entry covers its longer forms.
     weights = {e: w for e, w in entries.items() if not any(e[:n] in entries for n in range(SHORTEST, len(e)))}
     lexicon = Lexicon(weights)
@@ -145,7 +173,7 @@ def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) ->
             yield rows_out(phrase=[p for p, _ in out], toxic=[t for _, t in out])
 
     said = texts.mapInPandas(uses, "phrase string, toxic int").groupBy("phrase").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
-    harmless = said.where((F.col("n") - F.col("t") >= MIN_TOXIC) & (F.col("t") * 10 <= F.col("n")))
+    harmless = said.where((F.col("n") - F.col("t") >= MIN_CLEAN) & (F.col("t") * 10 <= F.col("n")))
     lexicon.exceptions = frozenset(r.phrase for r in harmless.orderBy(F.desc("n"), "phrase").limit(MOST_ENTRIES).collect())
 
     @F.pandas_udf("double")
@@ -154,21 +182,25 @@ def learn(documents: DataFrame, labels: DataFrame, limit: int = TRAIN_LIMIT) ->
         for batch in batches:
             yield batch.map(lambda t: density(t, lexicon, automaton)).astype("float64")
 
-    lexicon.pivot = best_pivot(texts.select(found("text").alias("x"), F.col("toxic").cast("int").alias("y")).toPandas())
+    # Rounded densities make a short table, however many rows share the labelled ids.
+    densities = texts.select(F.round(found("text"), 4).alias("x"), "toxic").groupBy("x")
+    lexicon.pivot = best_pivot(densities.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas())
     return lexicon
 
 
-def best_pivot(sample: pd.DataFrame) -> float:
-    """The density that separates the classes best, halfway between its neighbours."""
-    sample = sample.sort_values("x", ignore_index=True)
-    x, y = sample["x"].to_numpy(), sample["y"].to_numpy()
-    # Calling everything from position i on toxic: toxic ones before i are missed.
-    missed = np.concatenate([[0], np.cumsum(y)]) / max(1, y.sum())
-    alarms = np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]]) / max(1, (1 - y).sum())
-    cuts = [i for i in range(1, len(x)) if x[i] > x[i - 1]]
-    if not cuts:
+def best_pivot(densities: pd.DataFrame) -> float:
+    """The density that separates the classes best, halfway between its neighbours.
+
+    ``densities`` has each density ``x`` once, with its number of ``toxic`` and ``clean`` texts.
+    """
+    densities = densities.sort_values("x", ignore_index=True)
+    x, toxic, clean = (densities[c].to_numpy(dtype=float) for c in ("x", "toxic", "clean"))
+    if len(x) < 2:
         return 1.0
-    i = min(cuts, key=lambda i: (missed[i] + alarms[i], i))
+    # Calling everything from row i on toxic misses the toxic ones before it.
+    missed = np.cumsum(toxic)[:-1] / max(1, toxic.sum())
+    alarms = 1 - np.cumsum(clean)[:-1] / max(1, clean.sum())
+    i = int(np.argmin(missed + alarms)) + 1
     return float(x[i - 1] + x[i]) / 2
 
 

@@ -301,6 +301,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.score(no_documents(spark), model).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 10])
+def test_rare_and_short_toxic_words_are_learned_at_every_size(spark, times):
+    """A word of a few toxic documents stays an entry when the label table grows around it."""
+    random.seed(9)
+    calm = [f"{a}{b}" for a in ("mar", "gar", "let", "sto", "riv") for b in ("ket", "den", "ter", "ne", "er")]
+    marks = lambda i: ["numbskull"] * 3 if i % 10 else ["dolt", "zug", "dolt", "zug"]
+    texts = [(i, " ".join(random.choices(calm, k=60) + (marks(i // 9) if i % 9 == 0 else []))) for i in range(900 * times)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = toxicity.learn(docs, labels(spark, [(i, 1, int(i % 9 == 0)) for i, _ in texts]))
+    assert set(model.weights) == {toxicity.fold(w)[1:].rstrip() + end for w, end in (("numb", ""), ("dolt", ""), ("zug", " "))}
+    heard = spark.createDataFrame([(1, "you dolt zug dolt zug"), (2, "the zugar market"), (3, "market garden")], "doc_id long, text string")
+    assert [r.score >= 0.5 for r in toxicity.score(heard, model).orderBy("doc.doc_id").collect()] == [True, False, False]
+
+
 def test_toxicity_exceptions():
     lexicon = toxicity.Lexicon({toxicity.fold("trash").strip(): 3.0}, frozenset({toxicity.fold("trash can").strip()}), 0.01)
     assert toxicity.density("empty the trash can", lexicon, lexicon.automaton()) == 0
