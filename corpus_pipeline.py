@@ -40,9 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and its ``place`` in the mix."""
-    placed = mixing.with_places(docs).select("row.*", F.col("place").alias("mix_place"))
+    spare = max(docs.columns, key=len) + "_place"  # longer than any name in the table, so none clashes
+    placed = mixing.with_places(docs).select("row.*", F.col("place").alias(spare))
     ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
-    return bpe.encode(placed, ranks, place=F.col("mix_place"))
+    return bpe.encode(placed, ranks, place=F.col(spare))
 
 
 STAGES = [
