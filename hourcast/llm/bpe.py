@@ -1,10 +1,10 @@
-"""Byte-level BPE over a corpus: each distinct word is encoded once, ids return to their places.
+"""Byte-level BPE over a corpus: repeated words are encoded together, ids return to their places.
 
 Texts are cut into words whose tokens don't depend on their neighbours.  A block of
 documents keeps the order of its words as packed numbers into the block's own word list;
 only the word lists travel.  They are dealt out by a hash of the word, so that all copies
-of a word meet in one task, are encoded there once, and the ids are joined back to their
-blocks.  The blocks lie in a bucketed table and are not shuffled again.
+of a word meet in one task, which remembers the ids of short words up to a bound, and the ids
+are joined back to their blocks.  The blocks lie in a bucketed table and are not shuffled again.
 """
 
 from __future__ import annotations
