@@ -8,6 +8,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -343,7 +344,7 @@ def test_page_text_takes_linear_time():
 
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
-        ("a/LICENSE", "Released under the MIT License."), ("a/b/copying.txt", licenses.TEMPLATES["GPL-3.0"][1]), ("a/b/c/x.py", "code"),
+        ("a/LICENSE", "Released under the MIT License."), ("a/b/copying.txt", licenses.NOTICES["GPL-3.0"]), ("a/b/c/x.py", "code"),
         ("a/y.py", PROSE), ("z.py", None), (None, "text"), ("a/b/own.py", "# Licensed under the Apache License, Version 2.0.\ncode"), ("a/y.py", PROSE),
     ]
     found = licenses.scan(spark.createDataFrame(files, "path string, text string").withColumn("dir", F.lit(1))).collect()
@@ -355,6 +356,37 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+@pytest.fixture(scope="module")
+def licence_of():
+    texts = licenses.full_texts()
+    weights = {w: 5.0 for t in texts + licenses.notices(texts) for w in t.counts}
+    matcher = licenses.Matcher(texts, weights)
+    return lambda text: matcher.best(text)[0]
+
+
+@pytest.mark.parametrize("spdx, text", [
+    ("GPL-2.0", "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+                "License as published by\n# the Free Software Foundation; either version 2 of the License\nimport os"),
+    ("LGPL-2.1", licenses.NOTICES["LGPL-2.1"] + PROSE), ("AGPL-3.0", licenses.NOTICES["AGPL-3.0"] + PROSE),
+    ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"), ("GPL-2.0", "Licensed under the GPLv2."), ("ISC", "Released under the ISC licence"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", PROSE + "\nLicensed under CC BY-NC 4.0."), ("MPL-2.0", "/* " + licenses.NOTICES["MPL-2.0"] + " */"),
+    (None, "Licensed under the Example License."), (None, "SPDX-License-Identifier: Example"), (None, "You need a licence to drive."), (None, ""),
+])
+def test_notices_name_their_licence(licence_of, spdx, text):
+    assert licence_of(text) == spdx
+
+
+def test_whole_licence_files_are_told_apart(licence_of):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    texts = {f.stem: f.read_text() for f in folder.glob("*.txt")}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "MPL-2.0", "Apache-2.0"} <= set(texts)
+    for spdx, text in texts.items():
+        assert licence_of("Copyright (c) 2020 Some Body\n\n" + text) == spdx
+        if len(text) < 2000:  # short ones also stand above code
+            assert licence_of(text + "\n" + 50 * PROSE) == spdx
+
+
 @pytest.mark.parametrize("make", [odd_documents, no_documents])
 def test_pipeline_stages_take_odd_tables(spark, tmp_path, make):
     docs = make(spark)
