@@ -34,8 +34,7 @@ class PieceModel:
 
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
-        ids = range(self._model.get_piece_size())
-        self.tokens = {i: self._bytes(i) for i in ids}
+        self.tokens = [self._bytes(i) for i in range(self._model.get_piece_size())]
 
     def _bytes(self, i: int) -> bytes:
         piece = self._model.id_to_piece(i)
@@ -70,14 +69,14 @@ def _by_turns(a: np.ndarray, b: np.ndarray, starts_a: np.ndarray, starts_b: np.n
     return out
 
 
-class Aligner(dict):
+class Aligner:
     """Alignments of windows by their ids, each worked out when it is first met.
 
     A window's value is its groups as text and its links as packed numbers.
     """
 
     def __init__(self, one: dict[int, bytes], other: dict[int, bytes]):
-        super().__init__()
+        self._known: dict[bytes, tuple[str, bytes]] = {}
         self._sizes = [self._table(t, len) for t in (one, other)]
         self._spaced = [self._table(t, lambda x: x[:1] == b" ") > 0 for t in (one, other)]
         # An id as text after a comma, at the start of a group, between A and B, at the start of a window.
@@ -104,7 +103,7 @@ class Aligner(dict):
         b[first_b] += 2 * self._ids
         text = "".join(map(self._names.__getitem__, _by_turns(a, b, first_a, first_b).tolist()))
         cuts = [0, *(8 * np.searchsorted(last_a, ends)).tolist()]
-        self.update(zip(windows, zip(text[1:].split("\n"), (links[i:k] for i, k in pairwise(cuts)))))
+        self._known.update(zip(windows, zip(text[1:].split("\n"), (links[i:k] for i, k in pairwise(cuts)))))
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
         """Groups and links of two lists of ids that stand for the same bytes, a space first."""
@@ -116,24 +115,24 @@ class Aligner(dict):
         cuts = [at[same] for at, same in zip(spaced, _shared(*starts))]
         ids = _by_turns(a, b | OTHER, *cuts).tobytes()
         windows = [ids[i:k] for i, k in pairwise([*(4 * (cuts[0] + cuts[1])).tolist(), len(ids)])]
-        new = {w for w in windows if w not in self}
-        if len(self) + len(new) > KNOWN_WINDOWS:
-            self.clear()
+        new = set(windows).difference(self._known)
+        if len(self._known) + len(new) > KNOWN_WINDOWS:
+            self._known.clear()
             new = set(windows)
         if new:
             self._learn(list(new))
-        groups, links = zip(*map(self.__getitem__, windows))
+        found = [self._known[w] for w in windows]
         for window in new:
             if len(window) > KNOWN_BYTES:
-                del self[window]
-        return ";".join(groups), b"".join(links)
+                del self._known[window]
+        return ";".join([groups for groups, _ in found]), b"".join([links for _, links in found])
 
 
 @lru_cache(maxsize=1)
 def _tools(definition: str, model: bytes) -> tuple:
     """Both tokenizers and their aligner; a worker keeps them, and the windows it knows, from task to task."""
     a, b = byte_level(definition), piece_model(model)
-    return a, b, Aligner(a.tokens, b.tokens)
+    return a, b, Aligner(a.tokens, dict(enumerate(b.tokens)))
 
 
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.list_(pa.int64()))])
@@ -157,13 +156,13 @@ def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str) ->
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_model, b_model, aligner = _tools(*shared.value)
-        b_bytes = b_model.tokens.__getitem__
+        b_bytes = b_model.tokens
         rows, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found, b = (doc_id, 0, 0, "", b""), b_model.encode(text) if text else []
                 # A spells every text; B may have changed it.
-                if b and b"".join(map(b_bytes, b)) == b" " + text.encode():
+                if b and b"".join([b_bytes[i] for i in b]) == b" " + text.encode():
                     a = np.array(a_model.ordinary(" " + text), "<u4")
                     found = (doc_id, len(a), len(b), *aligner.align(a, np.array(b, "<u4")))
                 rows.append(found)
