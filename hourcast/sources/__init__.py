@@ -1 +1 @@
-"""Readers and writers: landed tables, CSV exports, spreadsheets and the model store."""
+"""Readers and writers: landed tables, CSV exports and the model store."""
