@@ -110,6 +110,8 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``src`` > ``dst`` between distinct fingerprints ``fp`` at most ``max_bits`` apart.
 
     Every fingerprint is linked to the smallest partner found at each anchor it is sent to.
+    The join is a merge join: each fingerprint goes to dozens of anchors, which Spark's size
+    estimates leave out, so it would broadcast the longer side through the driver.
     """
     if max_bits > 3:
         raise ValueError("two blocks with one-bit anchors find partners up to three bits apart")
@@ -118,7 +120,7 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     home = parts.select(F.col("fp").alias("dst"), "b.part", own_anchor(F.col("b.bits")).alias("anchor"))
     sent = parts.select(F.col("fp").alias("src"), "b.part", F.explode(near_anchors(F.col("b.bits"))).alias("anchor"))
     close = (F.col("dst") < F.col("src")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
-    return home.join(sent, ["part", "anchor"]).where(close).select("src", "dst").distinct()
+    return home.join(sent.hint("merge"), ["part", "anchor"]).where(close).select("src", "dst").distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -20,7 +20,7 @@ from hourcast.llm import (
     bpe, language, licenses, mixing, privacy, quality, simhash, token_counts, toxicity, vector_search,
 )
 from hourcast.llm.components import connected_components
-from hourcast.session import run_dir
+from hourcast.session import materialize, run_dir
 from tests.llm.rows import PROSE, no_documents, odd_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -244,6 +244,12 @@ def test_revealing_terms_equal_a_plain_recount(spark):
     assert len(expected) > 50 and found == pytest.approx(expected)
 
 
+def test_fingerprints_are_linked_without_a_broadcast(spark, tmp_path):
+    fps = materialize(spark.range(100).select(F.xxhash64("id").alias("fp")), f"{tmp_path}/fps")
+    plan = simhash.linked_fingerprints(fps)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     random.seed(5)
     words = [f"w{i}" for i in range(500)]
