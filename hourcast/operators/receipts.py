@@ -44,21 +44,23 @@ def dedupe_receipts(rows: DataFrame, with_times: bool = False) -> DataFrame:
 
     NULLs compare equal and a NaN price counts as, and is returned as, NULL.  The
     shuffle hashes all content columns, so a shop with many rows does not gather in
-    one task.
+    one task.  Rows are shuffled before they are compared: few repeat, and a task that
+    compared them while reading would hold nearly all rows of its part of the file in memory.
 
     With ``with_times`` the parsed wall clock ``local_time`` and its UTC instant
     ``sale_utc`` come out as aggregates of each group.  They are functions of
     ``sale_time``, so every row of a group has the same value; computing them as
-    aggregate results, once per input row before the shuffle, keeps later filters on
-    them from being pushed below the dedupe and repeating the conversion there.
+    aggregate results, once per input row, keeps later filters on them from being pushed
+    below the dedupe and repeating the conversion there.
     """
     cols = [nan_to_null("price").alias("price") if c == "price" else F.col(c) for c in CONTENT_COLUMNS]
+    together = rows.select(*cols).repartition(*CONTENT_COLUMNS)
     if not with_times:
-        return rows.select(*cols).dropDuplicates()
+        return together.dropDuplicates()
     # Two projections: Catalyst does not inline the parse into the many references of
     # the zone conversion, so each row is parsed once.
     timed = (
-        rows.select(*cols, T.parse_sale_time("sale_time").alias("_local"))
+        together.select(*CONTENT_COLUMNS, T.parse_sale_time("sale_time").alias("_local"))
         .withColumn("_utc", T.local_to_utc("_local"))
     )
     return timed.groupBy(*CONTENT_COLUMNS).agg(

@@ -9,6 +9,7 @@ from hourcast.operators import calendars as C
 from hourcast.operators import features as X
 from hourcast.operators import forecast as FC
 from hourcast.operators import receipts as R
+from hourcast.plans import jobs
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +76,10 @@ def test_files_are_ordered_by_first_sale_then_name(table):
         "('d', '01/03/2025, 01:00:00 PM')", "('d', '1/1/2025, 1:00:00 PM')",
     ))
     assert [r[1:] for r in shown(files, "file_order", "export_file", "n_rows")] == [("d", "2"), ("b", "1"), ("c", "1"), ("a", "1")]
+
+
+def test_receipts_are_not_held_in_memory_while_they_are_read(spark, sf0001):
+    for job in (jobs.dedupe_receipts, jobs.clean_sales):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 200
