@@ -15,6 +15,9 @@ from hourcast.functions import timecols as T
 # Columns that describe a sale line; the export file and its write time do not.
 CONTENT_COLUMNS = ("line_id", "sale_time", "location", "price", "product", "payment", "staff_no")
 
+# Partitions in which repeated rows are looked for; each is held in memory by one task.
+DEDUPE_PARTITIONS = 200
+
 DEFAULT_FILE_PATTERN = "Details"
 DEFAULT_LOCATION_PATTERN = "JA"
 
@@ -54,7 +57,7 @@ def dedupe_receipts(rows: DataFrame, with_times: bool = False) -> DataFrame:
     below the dedupe and repeating the conversion there.
     """
     cols = [nan_to_null("price").alias("price") if c == "price" else F.col(c) for c in CONTENT_COLUMNS]
-    together = rows.select(*cols).repartition(*CONTENT_COLUMNS)
+    together = rows.select(*cols).repartition(DEDUPE_PARTITIONS, *CONTENT_COLUMNS)
     if not with_times:
         return together.dropDuplicates()
     # Two projections: Catalyst does not inline the parse into the many references of

@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
-#: Partitions that a shuffle starts with at least.
-LEAST_PARTITIONS = 200
-
 
 def use_utc(spark: SparkSession) -> None:
     """Run timestamp expressions in UTC.
@@ -21,15 +18,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def use_many_partitions(spark: SparkSession) -> None:
-    """Start shuffles with many partitions, so that larger tables make more tasks, not larger ones.
-
-    Adaptive execution joins small partitions but splits none.
-    """
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), LEAST_PARTITIONS)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
