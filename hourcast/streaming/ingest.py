@@ -6,16 +6,20 @@ is still recognised), and per-key aggregates are emitted in update mode and upse
 into a stored table.  A stopped query resumes from its checkpoint without loss or
 double counting.  As files can be months late there is no watermark, and the state keeps
 every distinct key; the streams start with the RocksDB state store, which keeps it on disk
-rather than in executor memory.
+rather than in executor memory, and write only what a batch changes to their checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 from pyspark.sql.streaming import StreamingQuery
 
+from hourcast.functions import timecols as T
 from hourcast.operators import receipts as R
 from hourcast.operators import weather as W
 from hourcast.streaming import store
@@ -55,21 +59,61 @@ READING_SCHEMA = "station_id bigint, times timestamp, temp_vals double, precip_v
 COUNT_KEYS = ["location", "times"]
 READING_KEYS = ["station_id", "times"]
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch uploads its changes, not the files of the whole state.
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows would look up each key once more before it is written.
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # All states on an executor share one bounded cache.
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+}
+STATES_PER_CORE = 3
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream started inside; the session has its own again afterwards.
+
+    Every batch opens and stores the state of each shuffle partition, whatever it holds, so
+    there are a few for each core and never more than the session's number.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), STATES_PER_CORE * spark.sparkContext.defaultParallelism)
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _start(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], checkpoint: str) -> StreamingQuery:
+    """Upsert the changes of everything that has landed into the stored table and stop."""
+    with _state_settings(spark):
+        return (
+            updates.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, bid: store.upsert(df, bid, table, keys))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+
 def hourly_count_updates(stream: DataFrame, pattern: str = R.DEFAULT_LOCATION_PATTERN) -> DataFrame:
     """Streaming hourly unit counts per shop; same rules as the batch ``hourly_sales``."""
     rows = R.filter_location(R.matching_files(stream), pattern)
-    content = rows.select(
-        *[R.nan_to_null("price").alias("price") if c == "price" else F.col(c) for c in R.CONTENT_COLUMNS]
-    ).dropDuplicates(list(R.CONTENT_COLUMNS))
-    clean = R.clean_sales(content)
+    content = [R.nan_to_null("price").alias("price") if c == "price" else F.col(c) for c in R.CONTENT_COLUMNS]
+    # Times are parsed below the dedupe, which keeps later filters from repeating it.
+    timed = R.with_local_time(rows.select(*content)).withColumn("sale_utc", T.local_to_utc("local_time"))
+    clean = R.clean_sales(timed.dropDuplicates(list(R.CONTENT_COLUMNS)))
     units = R.split_large_sales(clean)
     return units.groupBy("location", F.date_trunc("hour", "unit_utc").alias("times")).agg(
         F.count(F.lit(1)).alias("sales")
@@ -89,18 +133,11 @@ def start_hourly_sales_stream(
     Counts are upserted into the stored table at ``table``; ``checkpoint`` holds the
     stream's progress and state.
     """
-    spark.conf.set(STATE_STORE, ROCKSDB)
     reader = spark.readStream.schema(RECEIPTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     updates = hourly_count_updates(reader.parquet(source), pattern)
-    return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: store.upsert(df, bid, table, COUNT_KEYS))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(spark, updates, table, COUNT_KEYS, checkpoint)
 
 
 def read_hourly_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -120,18 +157,10 @@ def start_weather_stream(
 ) -> StreamingQuery:
     """Upsert one reading per station and time, newest fetch winning, from landed
     response files."""
-    spark.conf.set(STATE_STORE, ROCKSDB)
     reader = spark.readStream.schema(WEATHER_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return (
-        reading_updates(reader.parquet(source))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: store.upsert(df, bid, table, READING_KEYS))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(spark, reading_updates(reader.parquet(source)), table, READING_KEYS, checkpoint)
 
 
 def read_weather_observations(spark: SparkSession, table: str) -> DataFrame:

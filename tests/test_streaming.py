@@ -61,6 +61,24 @@ def test_a_small_batch_stores_only_its_own_keys(spark, tmp_path):
     assert len(temps) == 52 and sorted(temps.values()) == [1.0] * 48 + [2.0] * 4
 
 
+def test_states_are_few_and_store_only_changes(spark, tmp_path):
+    """Whatever the session's number of shuffle partitions, which it keeps."""
+    landing, table, progress = (f"{tmp_path}/{n}" for n in ("landing", "table", "progress"))
+    sale = (1, "Details.xlsx", day(0), "01/05/2025, 09:00:00 AM", "JA1", 16.0, "Pizza", "card", 3)
+    spark.createDataFrame([sale, sale], ingest.RECEIPTS_SCHEMA).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        ingest.start_hourly_sales_stream(spark, landing, table, progress).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows(ingest.read_hourly_sales(spark, table)) == [("JA1", day(0) + dt.timedelta(hours=7), 2)]
+    states = [p for p in tmp_path.glob("progress/state/0/*") if p.name.isdigit()]
+    assert 0 < len(states) <= ingest.STATES_PER_CORE * spark.sparkContext.defaultParallelism
+    assert all(list(p.rglob("*.changelog")) for p in states)
+
+
 def test_fetches_in_any_order_give_the_same_trend(spark, tmp_path):
     fetches = [
         [("pizza", day(0), 40, False, day(8)), ("pizza", day(7), 90, True, day(8))],
