@@ -21,7 +21,7 @@ from hourcast.operators import models as M
 from hourcast.operators import receipts as R
 from hourcast.operators import trends as TR
 from hourcast.operators import weather as W
-from hourcast.session import materialize, run_dir, use_utc
+from hourcast.session import materialize, read_small_parts, run_dir, use_utc
 from hourcast.sources import tables as S
 from hourcast.sources.models_store import load_models, save_models
 from hourcast.streaming.trend_upsert import store_fetches
@@ -29,6 +29,7 @@ from hourcast.streaming.trend_upsert import store_fetches
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
+    read_small_parts(spark)
     return S.read_table(spark, data_dir, name)
 
 

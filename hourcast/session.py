@@ -18,6 +18,15 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def read_small_parts(spark: SparkSession) -> None:
+    """Let a task read 16 MB of a table's files at most.
+
+    Export rows grow about fifteenfold when they are read, and the task that sends them on
+    can hold all rows of its part in memory until it spills.
+    """
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

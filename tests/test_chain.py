@@ -83,3 +83,13 @@ def test_receipts_are_not_held_in_memory_while_they_are_read(spark, sf0001):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
         assert ", 200)" in plan  # whatever the session's number of shuffle partitions
+
+
+def test_a_task_reads_a_small_part_of_the_export_rows(spark, sf0001, tmp_path):
+    """16 files that count as 8 MB each are read two by two."""
+    spark.read.parquet(f"{sf0001}/receipts.parquet").limit(160).repartition(16).write.parquet(f"{tmp_path}/receipts.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", "8m")
+    try:
+        assert jobs.details_rows(spark, str(tmp_path)).rdd.getNumPartitions() == 8
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
