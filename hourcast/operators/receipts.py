@@ -7,7 +7,7 @@ columns only, never on the file they came from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import timecols as T
@@ -162,13 +162,17 @@ def split_large_sales(clean: DataFrame) -> DataFrame:
 def densify_hours(counts: DataFrame, keys: list[str], value: str, fill) -> DataFrame:
     """Add the missing hours between each key's first and last hour.
 
-    ``counts`` has ``keys``, ``times`` (whole hours) and ``value``.  The hour range per
-    key comes from a small aggregate; the generated spine is joined back on
-    (keys, times), which spreads a busy key over many tasks.
+    ``counts`` has ``keys``, ``times`` (whole hours, each once a key) and ``value``.  Every
+    hour brings the missing ones up to the next, so ``counts`` is computed once; a window
+    holds the hours that a key covers, however many rows were counted in them.
     """
-    spans = counts.groupBy(*keys).agg(F.min("times").alias("lo"), F.max("times").alias("hi"))
-    spine = spans.select(*keys, F.explode(T.hour_sequence(F.col("lo"), F.col("hi"))).alias("times"))
-    out = spine.join(counts, on=[*keys, "times"], how="left")
+    following = F.lead("times").over(Window.partitionBy(*keys).orderBy("times"))
+    until = F.coalesce(following - F.expr("INTERVAL 1 HOUR"), F.col("times"))
+    values = [c for c in counts.columns if c not in (*keys, "times")]
+    spread = counts.withColumn("_until", until).select(
+        *keys, *values, F.col("times").alias("_hour"), F.explode(T.hour_sequence(F.col("times"), F.col("_until"))).alias("times")
+    )
+    out = spread.select(*keys, "times", *[F.when(F.col("times") == F.col("_hour"), F.col(c)).alias(c) for c in values])
     if fill is not None:
         out = out.withColumn(value, F.coalesce(F.col(value), F.lit(fill)))
     return out

@@ -93,3 +93,11 @@ def test_a_task_reads_a_small_part_of_the_export_rows(spark, sf0001, tmp_path):
         assert jobs.details_rows(spark, str(tmp_path)).rdd.getNumPartitions() == 8
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_hours_between_sales_are_added_in_one_pass(table):
+    """The counted rows are read once, not again for the first and last hour of each shop."""
+    counts = table("location, times, sales", *[f"('{s}', {hour(h)}, {n}L)" for s, h, n in (("A", 9, 2), ("A", 12, 1), ("B", 10, 3))])
+    dense = R.densify_hours(counts, ["location"], "sales", 0)
+    assert shown(dense, "location", "hour(times)", "sales") == [("A", "10", "0"), ("A", "11", "0"), ("A", "12", "1"), ("A", "9", "2"), ("B", "10", "3")]
+    assert "Join" not in dense._jdf.queryExecution().executedPlan().toString()
