@@ -1,17 +1,19 @@
 """Structured Streaming ingest: hourly unit counts from receipts, readings from stations.
 
-Both streams keep their exact-once logic in Spark state: receipts are deduplicated on
-their content columns across all batches (a repeated export row arriving months later
-is still recognised), and per-key aggregates are emitted in update mode and upserted
-into a stored table.  A stopped query resumes from its checkpoint without loss or
-double counting.  As files can be months late there is no watermark, and the state keeps
-every distinct key; the streams start with the RocksDB state store, which keeps it on disk
-rather than in executor memory, and write only what a batch changes to their checkpoint.
+Receipts are deduplicated on their content columns across all batches (a repeated export
+row arriving months later is still recognised), and per-key counts are emitted in update mode
+and upserted into a stored table.  As files can be months late there is no watermark, and the
+state keeps every distinct key; the stream starts with the RocksDB state store, which keeps it
+on disk rather than in executor memory, and writes only what a batch changes to its checkpoint.
+
+Readings need no state: they are stored with the fetch that they came from, and the newest
+fetch wins when the table is read.  A stopped query resumes from its checkpoint without loss
+or double counting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,7 @@ READING_SCHEMA = "station_id bigint, times timestamp, temp_vals double, precip_v
 
 COUNT_KEYS = ["location", "times"]
 READING_KEYS = ["station_id", "times"]
+READING_ORDER = ["fetched_at", "response_id"]
 
 _STATE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
@@ -95,16 +98,15 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def _start(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], checkpoint: str) -> StreamingQuery:
+def _start(updates: DataFrame, table: str, keys: list[str], checkpoint: str, order: Sequence[str] = ()) -> StreamingQuery:
     """Upsert the changes of everything that has landed into the stored table and stop."""
-    with _state_settings(spark):
-        return (
-            updates.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, bid: store.upsert(df, bid, table, keys))
-            .trigger(availableNow=True)
-            .start()
-        )
+    return (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, bid: store.upsert(df, bid, table, keys, order))
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def hourly_count_updates(stream: DataFrame, pattern: str = R.DEFAULT_LOCATION_PATTERN) -> DataFrame:
@@ -137,7 +139,8 @@ def start_hourly_sales_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     updates = hourly_count_updates(reader.parquet(source), pattern)
-    return _start(spark, updates, table, COUNT_KEYS, checkpoint)
+    with _state_settings(spark):
+        return _start(updates, table, COUNT_KEYS, checkpoint)
 
 
 def read_hourly_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -148,10 +151,6 @@ def read_hourly_sales(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def reading_updates(stream: DataFrame) -> DataFrame:
-    return W.newest_readings(W.flatten_responses(stream))
-
-
 def start_weather_stream(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
@@ -160,9 +159,10 @@ def start_weather_stream(
     reader = spark.readStream.schema(WEATHER_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _start(spark, reading_updates(reader.parquet(source)), table, READING_KEYS, checkpoint)
+    return _start(W.flatten_responses(reader.parquet(source)), table, READING_KEYS, checkpoint, READING_ORDER)
 
 
 def read_weather_observations(spark: SparkSession, table: str) -> DataFrame:
-    return store.read_table(spark, table, READING_KEYS, _empty(spark, READING_SCHEMA))
+    stored = store.read_table(spark, table, READING_KEYS, _empty(spark, READING_SCHEMA), order=READING_ORDER)
+    return stored.select(*READING_KEYS, "temp_vals", "precip_vals")
 

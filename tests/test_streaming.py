@@ -53,14 +53,28 @@ def test_a_small_batch_stores_only_its_own_keys(spark, tmp_path):
         query.awaitTermination()
         return sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"])
 
-    assert land(1, range(0, 50)) == 50
-    assert land(2, range(48, 52)) == 4
-    newest = max(tmp_path.glob("table/c*"), key=lambda p: p.stat().st_mtime)
-    assert spark.read.parquet(str(newest)).count() <= 4
+    # No state is kept for readings, whose number has no limit.
+    assert land(1, range(0, 50)) == 0
+    assert land(2, range(48, 52)) == 0
+    first, newest = sorted(tmp_path.glob("table/c*"), key=lambda p: p.stat().st_mtime)
+    assert spark.read.parquet(str(first)).count() == 50
+    assert spark.read.parquet(str(newest)).count() == 4
     temps = {r.times: r.temp_vals for r in ingest.read_weather_observations(spark, table).collect()}
     assert len(temps) == 52 and sorted(temps.values()) == [1.0] * 48 + [2.0] * 4
 
 
+def test_the_newest_fetch_wins_in_whatever_order_fetches_land(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_EVERY", 2)
+    landing, table, progress = (f"{tmp_path}/{n}" for n in ("landing", "table", "progress"))
+    # Response, day of its fetch and temperature; made up for the test.
+    for response, fetched, temp in ((5, 3, 30.0), (1, 1, 10.0), (6, 3, None), (4, 3, 40.0), (9, 2, 20.0)):
+        row = (response, 7, 1, day(0), day(0), day(fetched), [day(0)], [temp], [1.0])
+        spark.createDataFrame([row], ingest.WEATHER_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        ingest.start_weather_stream(spark, landing, table, progress).awaitTermination()
+        expected = 30.0 if response in (5, 1) else None
+        assert rows(ingest.read_weather_observations(spark, table)) == [(7, day(0), expected, 1.0)]
+
+
 def test_states_are_few_and_store_only_changes(spark, tmp_path):
     """Whatever the session's number of shuffle partitions, which it keeps."""
     landing, table, progress = (f"{tmp_path}/{n}" for n in ("landing", "table", "progress"))
