@@ -15,8 +15,10 @@ from hourcast.functions import timecols as T
 # Columns that describe a sale line; the export file and its write time do not.
 CONTENT_COLUMNS = ("line_id", "sale_time", "location", "price", "product", "payment", "staff_no")
 
-# Partitions in which repeated rows are looked for; each is held in memory by one task.
+# Partitions in which repeated rows are looked for; each is held in memory by one task.  There
+# are at least so many, and more for large tables: four for each part that a task reads.
 DEDUPE_PARTITIONS = 200
+DEDUPE_PARTITIONS_PER_PART = 4
 
 DEFAULT_FILE_PATTERN = "Details"
 DEFAULT_LOCATION_PATTERN = "JA"
@@ -49,6 +51,7 @@ def dedupe_receipts(rows: DataFrame, with_times: bool = False) -> DataFrame:
     shuffle hashes all content columns, so a shop with many rows does not gather in
     one task.  Rows are shuffled before they are compared: few repeat, and a task that
     compared them while reading would hold nearly all rows of its part of the file in memory.
+    The number of partitions grows with the files, so that a task's rows do not.
 
     With ``with_times`` the parsed wall clock ``local_time`` and its UTC instant
     ``sale_utc`` come out as aggregates of each group.  They are functions of
@@ -57,7 +60,8 @@ def dedupe_receipts(rows: DataFrame, with_times: bool = False) -> DataFrame:
     below the dedupe and repeating the conversion there.
     """
     cols = [nan_to_null("price").alias("price") if c == "price" else F.col(c) for c in CONTENT_COLUMNS]
-    together = rows.select(*cols).repartition(DEDUPE_PARTITIONS, *CONTENT_COLUMNS)
+    partitions = max(DEDUPE_PARTITIONS, DEDUPE_PARTITIONS_PER_PART * rows.rdd.getNumPartitions())
+    together = rows.select(*cols).repartition(partitions, *CONTENT_COLUMNS)
     if not with_times:
         return together.dropDuplicates()
     # Two projections: Catalyst does not inline the parse into the many references of

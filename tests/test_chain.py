@@ -95,6 +95,17 @@ def test_a_task_reads_a_small_part_of_the_export_rows(spark, sf0001, tmp_path):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_repeated_rows_are_looked_for_in_more_partitions_of_a_larger_table(spark, sf0001, tmp_path):
+    """60 files that are read one by one; a task would hold a 200th of any table otherwise."""
+    spark.read.parquet(f"{sf0001}/receipts.parquet").limit(600).repartition(60).write.parquet(f"{tmp_path}/receipts.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", "16m")
+    try:
+        for job in (jobs.dedupe_receipts, jobs.clean_sales):
+            assert ", 240)" in job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_hours_between_sales_are_added_in_one_pass(table):
     """The counted rows are read once, not again for the first and last hour of each shop."""
     counts = table("location, times, sales", *[f"('{s}', {hour(h)}, {n}L)" for s, h, n in (("A", 9, 2), ("A", 12, 1), ("B", 10, 3))])
