@@ -199,15 +199,23 @@ def _documents(block: dict) -> Iterator[pa.RecordBatch]:
         first, word = last, int(ends[last - 1])
 
 
+@lru_cache(maxsize=2)
+def token_bytes(ranks: bytes) -> dict[int, bytes]:
+    """Ids and the bytes that they stand for."""
+    return {i: b for b, i in vocabulary(ranks).items()}
+
+
 def decode(ids: Column, spark, ranks_path: str) -> Column:
-    """The bytes that a column of id arrays stands for, by the table of token bytes."""
+    """The bytes that a column of id arrays stands for, by the table of token bytes.
+
+    A plain function of the batch, like ``id_bytes``: Spark runs both in one Python worker.
+    """
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.pandas_udf("binary")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {i: b for b, i in vocabulary(ranks.value).items()}
-        for lists in batches:
-            yield pd.Series([b"".join(map(token.__getitem__, x.tolist())) for x in lists], dtype=object)
+    def text(lists: pd.Series) -> pd.Series:
+        token = token_bytes(ranks.value)
+        return pd.Series([b"".join(map(token.__getitem__, x.tolist())) for x in lists], dtype=object)
 
     return text(ids)
 
@@ -216,8 +224,7 @@ def id_bytes(ids: Column) -> Column:
     """Ids as little-endian unsigned 32-bit integers, one after another."""
 
     @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([np.asarray(x, dtype="<u4").tobytes() for x in lists], dtype=object)
+    def packed(lists: pd.Series) -> pd.Series:
+        return pd.Series([np.asarray(x, dtype="<u4").tobytes() for x in lists], dtype=object)
 
     return packed(ids)

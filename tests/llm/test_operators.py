@@ -143,6 +143,13 @@ def test_token_ids_round_trip(spark):
     assert bpe.encode(no_documents(spark), path).count() == 0
 
 
+def test_ids_are_packed_and_decoded_in_one_python_worker(spark):
+    """Each stage of Python has a worker of its own per core, which all take memory at once."""
+    ids = spark.createDataFrame([([1, 2],)], "ids array<int>")
+    both = ids.select(bpe.id_bytes(F.col("ids")), bpe.decode(F.col("ids"), spark, tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    assert both._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_top_k_equals_brute_force(spark):
     random.seed(3)
     vectors = [(i, [random.choice([0.0, 0.0, random.uniform(-1, 1)]) for _ in range(8)]) for i in range(300)]
