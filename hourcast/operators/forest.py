@@ -21,8 +21,9 @@ from hourcast.session import materialize, run_dir, ship_package
 
 #: Quantiles that a feature is told apart by, and hours in a block.
 BINS, BLOCK_HOURS = 256, 4_096
-#: Nodes with more rows are split by histograms.
-NODE_ROWS = 4_096
+#: Nodes with more rows are split by histograms.  Nearly two years of hours fit: finishing a
+#: tree of a year in one task takes some 50 MB and spares several passes over all blocks.
+NODE_ROWS = 16_384
 
 _BLOCK = "location string, block long, times binary, test binary, label binary, codes binary"
 
@@ -33,7 +34,7 @@ def grow(codes: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray
     ``codes`` has a row per feature.  Returns feature (-1: leaf), cut, left child (the right one
     follows it) and value of each node; a row goes right if its code is above the cut.
     """
-    weight = weight.astype(float)
+    weight, each = weight.astype(float), np.arange(len(codes))[:, None]
     order, node, ids, tree = np.argsort(codes, axis=1, kind="stable"), np.zeros(len(label), np.int64), np.zeros(1, np.int64), []
     total = lambda x: np.bincount(node, x, len(ids))
     n_nodes = 1
@@ -42,9 +43,9 @@ def grow(codes: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray
         starts = np.cumsum(np.bincount(node, minlength=len(ids))) - np.bincount(node, minlength=len(ids))
         # Each feature's rows in order of node, then code: a node has the same places in all.
         at = node[order[0]]
-        sorted_codes = np.take_along_axis(codes, order, axis=1)
-        left_w = np.cumsum(weight[order], axis=1) - (np.cumsum(w) - w)[at]
-        left_s = np.cumsum((weight * label)[order], axis=1) - (np.cumsum(s) - s)[at]
+        sorted_codes = codes.take(order + each * len(at))
+        left_w = np.cumsum(weight.take(order), axis=1) - (np.cumsum(w) - w)[at]
+        left_s = np.cumsum((weight * label).take(order), axis=1) - (np.cumsum(s) - s)[at]
         splits = np.zeros(order.shape, bool)
         splits[:, :-1] = (sorted_codes[:, :-1] != sorted_codes[:, 1:]) & (at[:-1] == at[1:])
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -59,14 +60,13 @@ def grow(codes: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray
         child = np.zeros(len(ids), np.int64)
         child[split] = n_nodes + 2 * np.arange(split.sum())
         tree.append(np.stack([np.where(split, feature, -1), cut, child, s / w]))
-        # Rows of leaves are done; the others move to the children.
-        keep, below = split[node], 2 * (np.cumsum(split) - 1)
-        node = below[node] + (codes[feature[node], np.arange(len(node))] > cut[node])
-        place = np.cumsum(keep) - 1
-        order = place[order[keep[order]].reshape(len(order), -1)]
-        codes, label, weight, node = codes[:, keep], label[keep], weight[keep], node[keep]
-        order = np.take_along_axis(order, np.argsort(node[order], axis=1, kind="stable"), axis=1)
-        ids = np.arange(2 * split.sum())
+        # Rows of leaves are done and sorted last; the others move to the children.  NumPy sorts
+        # short integers in linear time.
+        keep, below, ids = split[node], 2 * (np.cumsum(split) - 1), np.arange(2 * split.sum())
+        node = np.where(keep, below[node] + (codes[feature[node], np.arange(len(node))] > cut[node]), len(ids))
+        by_node = np.argsort(node.astype(np.min_scalar_type(len(ids))).take(order), axis=1, kind="stable")[:, : keep.sum()]
+        order = (np.cumsum(keep) - 1).take(order.take(by_node + each * len(at)))
+        codes, label, weight, node = codes.compress(keep, axis=1), label[keep], weight[keep], node[keep]
         n_nodes += len(ids)
     return np.concatenate(tree, axis=1)
 
@@ -220,7 +220,9 @@ def forest_predictions(
         return pd.DataFrame({"location": key[0], "micros": np.frombuffer(row["times"], "i8"), "is_test": np.frombuffer(row["test"], "u1") > 0, "prediction": total / trees})
 
     parts = blocks.join(top, "location", "left").mapInPandas(deal, "location string, tree int, node long, block long, rows binary, weight binary, label binary, codes binary")
-    grown = parts.groupBy("location", "tree", "node").applyInPandas(finish, "location string, block long, rows binary, values binary")
+    # Growing takes long for the few bytes that nodes have, so they are not left to be gathered in a few tasks.
+    dealt = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "location", "tree", "node")
+    grown = dealt.groupBy("location", "tree", "node").applyInPandas(finish, "location string, block long, rows binary, values binary")
     keys = ["location", "block"]
     predicted = blocks.select(*keys, "times", "test").groupBy(*keys).cogroup(grown.groupBy(*keys)).applyInPandas(
         average, "location string, micros long, is_test boolean, prediction double"

@@ -75,3 +75,9 @@ def test_held_out_sales_have_no_influence(series):
 
 def test_no_rows_give_no_predictions(series):
     assert forest_predictions(series.limit(0), ["x", "z"], trees=2).count() == 0
+
+
+def test_nodes_are_dealt_to_all_tasks(series):
+    """They are few bytes, which would otherwise be gathered in one or two tasks that grow all trees."""
+    plan = forest_predictions(series.limit(50), ["x", "z"], trees=2)._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
